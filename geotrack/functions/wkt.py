@@ -185,25 +185,44 @@ def _wrap(items: Column) -> Column:
     return F.concat(F.lit("("), F.array_join(items, ", "), F.lit(")"))
 
 
-def to_wkt(geom: Column) -> Column:
-    """Canonical WKT: upper-case kind, one space, ', ' between items, plain numbers."""
-    kind = geom["kind"]
-    parts = geom["parts"]
+def _nested_text(arr: Column) -> Column:
+    """WKT body of nested vertex arrays via one cast to text: ``[{x, y}, ...]`` to ``(x y, ...)``.
+
+    Spark prints each double with its shortest round-trip digits; only texts holding
+    an exponent need the per-number rewrite, which ``to_wkt`` does separately.
+    """
+    text = F.translate(arr.cast("string"), "[]", "()")
+    return F.regexp_replace(text, r"\{([^,{}]+), ([^,{}]+)\}", "$1 $2")
+
 
+def _slow_body(kind: Column, parts: Column) -> Column:
     def ring_text(r: Column) -> Column:
         return F.concat(F.lit("("), _coords(r), F.lit(")"))
 
     def poly_text(p: Column) -> Column:
         return _wrap(F.transform(p, ring_text))
 
-    body = (
-        F.when(F.size(parts) == 0, F.lit("EMPTY"))
-        .when(kind == "MULTIPOLYGON", _wrap(F.transform(parts, poly_text)))
+    return (
+        F.when(kind == "MULTIPOLYGON", _wrap(F.transform(parts, poly_text)))
         .when(kind == "POLYGON", poly_text(parts[0]))
-        .when(kind == "MULTILINESTRING", _wrap(F.transform(parts, lambda p: ring_text(p[0]))))
-        .when(kind == "MULTIPOINT", _wrap(F.transform(parts, lambda p: ring_text(p[0]))))
+        .when(kind.isin("MULTILINESTRING", "MULTIPOINT"), _wrap(F.transform(parts, lambda p: ring_text(p[0]))))
         .otherwise(ring_text(parts[0][0]))
     )
+
+
+def to_wkt(geom: Column) -> Column:
+    """Canonical WKT: upper-case kind, one space, ', ' between items, plain numbers."""
+    kind = geom["kind"]
+    parts = geom["parts"]
+    fast = (
+        F.when(kind == "MULTIPOLYGON", _nested_text(parts))
+        .when(kind == "POLYGON", _nested_text(parts[0]))
+        .when(kind.isin("MULTILINESTRING", "MULTIPOINT"), _nested_text(F.transform(parts, lambda p: p[0])))
+        .otherwise(_nested_text(parts[0][0]))
+    )
+    body = (F.when(F.size(parts) == 0, F.lit("EMPTY"))
+            .when(F.instr(fast, "E") == 0, fast)
+            .otherwise(_slow_body(kind, parts)))
     return F.when(kind.isNotNull(), F.concat(kind, F.lit(" "), body))
 
 

@@ -233,7 +233,7 @@ def tag_points(points: DataFrame, index: CellIndex, x: str = "x", y: str = "y",
         out = joined.withColumn("hits", F.coalesce(keys_only, F.array()))
         return out.drop("_hits")
     if match == "first":
-        out = joined.withColumn("_hit", F.col("_hits")[0])
+        out = joined.withColumn("_hit", F.try_element_at(F.col("_hits"), F.lit(1)))
         if how == "inner":
             out = out.filter(F.col("_hit").isNotNull())
     elif how == "left":

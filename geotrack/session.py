@@ -32,23 +32,22 @@ def build_session(master: str | None = None, app_name: str = "geotrack",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for staged tables, checkpoints and written outputs.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without
-    that setting gets a fresh folder of its own, which is then recorded in the
-    session so later calls and ``DataFrame.checkpoint()`` use the same place.
+    It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder already set
+    on the context). Only a local-mode session with neither gets a fresh folder of its
+    own, which then also becomes the context's checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            configured = jdir.get()
+        current = sc._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            configured = current.get()
     if not configured:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="geotrack-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(configured)
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

@@ -174,40 +174,25 @@ def vertex_count(geom: Column) -> Column:
     return F.size(F.flatten(F.flatten(geom["parts"]))).cast("int")
 
 
-def _coords(ring: Column) -> Column:
-    return F.array_join(
-        F.transform(ring, lambda v: F.concat(plain_double(v["x"]), F.lit(" "), plain_double(v["y"]))),
-        ", ",
-    )
-
-
-def _wrap(items: Column) -> Column:
-    return F.concat(F.lit("("), F.array_join(items, ", "), F.lit(")"))
-
-
 def _nested_text(arr: Column) -> Column:
     """WKT body of nested vertex arrays via one cast to text: ``[{x, y}, ...]`` to ``(x y, ...)``.
 
-    Spark prints each double with its shortest round-trip digits; only texts holding
-    an exponent need the per-number rewrite, which ``to_wkt`` does separately.
+    Spark prints each double with its shortest round-trip digits.
     """
     text = F.translate(arr.cast("string"), "[]", "()")
     return F.regexp_replace(text, r"\{([^,{}]+), ([^,{}]+)\}", "$1 $2")
 
 
-def _slow_body(kind: Column, parts: Column) -> Column:
-    def ring_text(r: Column) -> Column:
-        return F.concat(F.lit("("), _coords(r), F.lit(")"))
-
-    def poly_text(p: Column) -> Column:
-        return _wrap(F.transform(p, ring_text))
+def _plain_exponents(text: Column, largest: int = 30) -> Column:
+    """Rewrite numbers printed as ``d.dddE-n`` to plain decimals inside a WKT body.
 
-    return (
-        F.when(kind == "MULTIPOLYGON", _wrap(F.transform(parts, poly_text)))
-        .when(kind == "POLYGON", poly_text(parts[0]))
-        .when(kind.isin("MULTILINESTRING", "MULTIPOINT"), _wrap(F.transform(parts, lambda p: ring_text(p[0]))))
-        .otherwise(ring_text(parts[0][0]))
-    )
+    Degrees never reach 1E7, so only negative exponents (magnitudes under 0.001)
+    can appear; the rewrite is a digit shift, applied only to texts that hold one.
+    """
+    out = text
+    for n in range(largest, 0, -1):
+        out = F.regexp_replace(out, f"([0-9])\\.([0-9]+)E-{n}(?![0-9])", "0." + "0" * (n - 1) + "$1$2")
+    return F.regexp_replace(out, r"(\.[0-9]*?[1-9])0+(?=[ ,)]|$)", "$1")
 
 
 def to_wkt(geom: Column) -> Column:
@@ -222,7 +207,7 @@ def to_wkt(geom: Column) -> Column:
     )
     body = (F.when(F.size(parts) == 0, F.lit("EMPTY"))
             .when(F.instr(fast, "E") == 0, fast)
-            .otherwise(_slow_body(kind, parts)))
+            .otherwise(_plain_exponents(fast)))
     return F.when(kind.isNotNull(), F.concat(kind, F.lit(" "), body))
 
 

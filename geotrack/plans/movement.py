@@ -199,3 +199,157 @@ def localise_ping_times(spark: SparkSession, data_dir: str) -> DataFrame:
     local = F.convert_timezone(F.lit("UTC"), F.col("tzid"), F.col("time_utc").cast("timestamp_ntz"))
     return tagged.select(*PING_COLUMNS, "tzid", F.when(F.col("tzid").isNotNull(), local).alias("time_local")) \
         .withColumn("date_local", F.to_date("time_local"))
+
+
+# ---- oracle SQL for DuckDB, written with plain per-vehicle windows ---------------------------
+
+def _albers_sql(lon: str, lat: str) -> tuple[str, str]:
+    """EPSG:3577 x and y of a lon/lat pair as SQL text (same closed form as the projection)."""
+    from geotrack.functions.projection import AUSTRALIAN_ALBERS as A
+    n, c, rho0 = A.constants
+    e2 = A.e2
+    e = e2 ** 0.5
+    s = f"sin(radians({lat}))"
+    q = f"((1 - {e2}) * ({s} / (1 - {e2} * {s} * {s}) - (1 / (2 * {e})) * ln((1 - {e} * {s}) / (1 + {e} * {s}))))"
+    rho = f"({A.a} * sqrt({c} - {n} * {q}) / {n})"
+    theta = f"({n} * radians({lon} - {A.lon0}))"
+    return f"({rho} * sin({theta}))", f"({rho0} - {rho} * cos({theta}))"
+
+
+_XM, _YM = _albers_sql("longitude", "latitude")
+_ORDER = "time_utc, longitude NULLS FIRST, latitude NULLS FIRST, speed NULLS FIRST, bearing NULLS FIRST"
+
+COUNT_POINTS_SQL = "SELECT count(*) AS row_count, count(DISTINCT vehicle_id) AS vehicle_count FROM pings"
+
+DISTINCT_PINGS_SQL = "SELECT DISTINCT * FROM pings"
+
+FIRST_PINGS_SQL = """
+SELECT * FROM pings
+ORDER BY time_utc NULLS FIRST, vehicle_id NULLS FIRST, longitude NULLS FIRST, latitude NULLS FIRST,
+         speed NULLS FIRST, bearing NULLS FIRST
+LIMIT 1000
+"""
+
+TRACKS_THROUGH_AREA_SQL = """
+SELECT * FROM pings WHERE vehicle_id IN (
+  SELECT vehicle_id FROM pings
+  WHERE longitude > 151.128870 AND longitude < 151.163727 AND latitude > -33.893983 AND latitude < -33.875505)
+"""
+
+LABELLED_PINGS_SQL = f"""
+kept AS (SELECT DISTINCT * FROM pings WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+seq AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY {_ORDER}) AS point_id,
+         NOT coalesce(speed > 10, false) AS is_stopped, {_XM} AS x_m, {_YM} AS y_m
+  FROM kept
+),
+chg AS (
+  SELECT *, CASE WHEN lag(is_stopped) OVER w IS NOT NULL AND lag(is_stopped) OVER w <> is_stopped
+                 THEN 1 ELSE 0 END AS change,
+         sqrt(power(x_m - lag(x_m) OVER w, 2) + power(y_m - lag(y_m) OVER w, 2)) AS step_m
+  FROM seq WINDOW w AS (PARTITION BY vehicle_id ORDER BY point_id)
+),
+labelled AS (
+  SELECT *, 1 + sum(change) OVER (PARTITION BY vehicle_id ORDER BY point_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS segment_id
+  FROM chg
+)
+"""
+
+STOP_MOVE_RUNS_SQL = f"""
+WITH {LABELLED_PINGS_SQL}
+SELECT vehicle_id, CAST(point_id AS INTEGER) AS point_id, time_utc, unix_time, longitude, latitude, speed,
+       is_stopped, CAST(segment_id AS BIGINT) AS segment_id
+FROM labelled
+"""
+
+RUNS_SQL = f"""
+{LABELLED_PINGS_SQL},
+runs AS (
+  SELECT vehicle_id, segment_id, bool_and(is_stopped) AS is_stopped, count(*) AS point_count,
+         min(point_id) AS min_point_id, max(point_id) AS max_point_id,
+         min(unix_time) AS min_unix_time, max(unix_time) AS max_unix_time,
+         max(unix_time) - min(unix_time) AS duration_s
+  FROM labelled GROUP BY vehicle_id, segment_id
+)
+"""
+
+SHORT_STOPS_SQL = f"""
+WITH {RUNS_SQL}
+SELECT vehicle_id, CAST(segment_id AS BIGINT) AS segment_id, point_count, CAST(min_point_id AS INTEGER) AS min_point_id,
+       CAST(max_point_id AS INTEGER) AS max_point_id, min_unix_time, max_unix_time, duration_s
+FROM runs WHERE is_stopped AND segment_id > 1 AND duration_s < 600
+"""
+
+TRIPS_AND_STOPS_SQL = f"""
+WITH {RUNS_SQL},
+fixed AS (
+  SELECT *, is_stopped AND NOT (segment_id > 1 AND duration_s < 600) AS fixed_stopped FROM runs
+),
+flips AS (
+  SELECT *, CASE WHEN lag(fixed_stopped) OVER w IS NOT NULL AND lag(fixed_stopped) OVER w <> fixed_stopped
+                 THEN 1 ELSE 0 END AS flip
+  FROM fixed WINDOW w AS (PARTITION BY vehicle_id ORDER BY segment_id)
+),
+renum AS (
+  SELECT *, 1 + sum(flip) OVER (PARTITION BY vehicle_id ORDER BY segment_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS final_segment
+  FROM flips
+),
+points AS (
+  SELECT l.*, r.final_segment, r.fixed_stopped,
+         lag(r.final_segment) OVER (PARTITION BY l.vehicle_id ORDER BY l.point_id) AS prev_final
+  FROM labelled l JOIN renum r ON r.vehicle_id = l.vehicle_id AND r.segment_id = l.segment_id
+)
+SELECT vehicle_id, CAST(final_segment AS BIGINT) AS segment_id, bool_and(fixed_stopped) AS is_stopped,
+       count(*) AS point_count, CAST(min(point_id) AS INTEGER) AS min_point_id,
+       CAST(max(point_id) AS INTEGER) AS max_point_id, min(time_utc) AS min_time_utc, max(time_utc) AS max_time_utc,
+       max(unix_time) - min(unix_time) AS duration_s,
+       coalesce(sum(CASE WHEN prev_final = final_segment THEN step_m END), 0) / 1000.0 AS distance_km,
+       CASE WHEN max(unix_time) > min(unix_time) THEN (max(unix_time) - min(unix_time)) / count(*) END
+         AS avg_seconds_per_point,
+       CASE WHEN max(unix_time) > min(unix_time)
+            THEN coalesce(sum(CASE WHEN prev_final = final_segment THEN step_m END), 0) / 1000.0 * 3600.0
+                 / (max(unix_time) - min(unix_time)) END AS avg_speed_kmh,
+       CASE WHEN count(*) > 1
+            THEN 'SRID=4326;LINESTRING (' || string_agg(CAST(longitude AS VARCHAR) || ' ' || CAST(latitude AS VARCHAR), ', '
+                                                          ORDER BY point_id) || ')'
+            ELSE 'SRID=4326;POINT (' || string_agg(CAST(longitude AS VARCHAR) || ' ' || CAST(latitude AS VARCHAR), ', ')
+                 || ')' END AS ewkt_geom
+FROM points GROUP BY vehicle_id, final_segment
+"""
+
+GAPS_SQL = f"""
+d AS (SELECT DISTINCT * FROM pings),
+g AS (
+  SELECT *, unix_time - lag(unix_time) OVER w AS prev_gap, lead(unix_time) OVER w - unix_time AS next_gap
+  FROM d WINDOW w AS (PARTITION BY vehicle_id ORDER BY {_ORDER})
+)
+"""
+
+REFRESH_RATE_HISTOGRAM_SQL = f"""
+WITH {GAPS_SQL}
+SELECT src, count(*) AS point_count,
+       count(*) FILTER (WHERE next_gap <= 5) AS _05_seconds, count(*) FILTER (WHERE next_gap <= 10) AS _10_seconds,
+       count(*) FILTER (WHERE next_gap <= 15) AS _15_seconds, count(*) FILTER (WHERE next_gap <= 20) AS _20_seconds,
+       count(*) FILTER (WHERE next_gap <= 30) AS _30_seconds, count(*) FILTER (WHERE next_gap <= 45) AS _45_seconds,
+       count(*) FILTER (WHERE next_gap <= 60) AS _60_seconds, count(*) FILTER (WHERE next_gap <= 120) AS _120_seconds,
+       count(*) FILTER (WHERE next_gap > 120) AS _over_120_seconds
+FROM g GROUP BY src
+"""
+
+GAP_STATS_BY_SPEED_SQL = f"""
+WITH {GAPS_SQL},
+b AS (SELECT *, CAST(round(CAST(speed AS DECIMAL(18, 6)), -1) AS DOUBLE) AS band FROM g)
+SELECT band AS speed, count(*) AS point_count,
+       CAST(trunc(count(*) FILTER (WHERE prev_gap <= 5 AND next_gap <= 5) / count(*) * 100.0) AS INTEGER)
+         AS sec_5_both_ways,
+       CAST(trunc(count(*) FILTER (WHERE prev_gap = 0) / count(*) * 100.0) AS INTEGER) AS sec_0,
+       CAST(trunc(count(*) FILTER (WHERE prev_gap <= 5) / count(*) * 100.0) AS INTEGER) AS sec_5,
+       CAST(trunc(count(*) FILTER (WHERE prev_gap <= 10) / count(*) * 100.0) AS INTEGER) AS sec_10,
+       CAST(trunc(count(*) FILTER (WHERE prev_gap <= 15) / count(*) * 100.0) AS INTEGER) AS sec_15,
+       CAST(trunc(count(*) FILTER (WHERE prev_gap <= 30) / count(*) * 100.0) AS INTEGER) AS sec_30,
+       CAST(trunc(count(*) FILTER (WHERE prev_gap <= 60) / count(*) * 100.0) AS INTEGER) AS sec_60,
+       CAST(trunc(count(*) FILTER (WHERE prev_gap <= 120) / count(*) * 100.0) AS INTEGER) AS sec_120
+FROM b GROUP BY band
+"""

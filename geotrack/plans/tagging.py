@@ -129,3 +129,123 @@ def write_pairs_text(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_path(spark, "write_pairs_text")
     lines.write.mode("overwrite").text(path)
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+# Brute-force point-in-polygon pairs for DuckDB: every polygon part's edges, no grid.
+# A point matches a part when it lies on an edge or a rightward ray crosses an odd
+# number of edges; the closing edge of each ring is added explicitly.
+_NUM = r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"
+_P = f"{_NUM} {_NUM}"
+_RING = rf"\({_P}(,{_P})*\)"
+_POLY = rf"\({_RING}(,{_RING})*\)"
+BOUNDARY_EDGES_SQL = rf"""
+normed AS (
+  SELECT bdy_type, bdy_id, bdy_name, state,
+         trim(regexp_replace(regexp_replace(upper(regexp_replace(wkt_geom, '^\s*SRID\s*=\s*[0-9]+\s*;', '', 'i')),
+              '\s+', ' ', 'g'), ' ?([(),]) ?', '\1', 'g')) AS n
+  FROM boundaries WHERE wkt_geom IS NOT NULL
+),
+valid AS (
+  SELECT *, row_number() OVER () AS rid,
+         CASE WHEN starts_with(n, 'MULTI') THEN string_split(substr(n, 16, length(n) - 18), ')),((')
+              ELSE [substr(n, 10, length(n) - 11)] END AS plist
+  FROM normed
+  WHERE regexp_full_match(n, 'POLYGON{_POLY}') OR regexp_full_match(n, 'MULTIPOLYGON\({_POLY}(,{_POLY})*\)')
+),
+parts AS (
+  SELECT bdy_type, bdy_id, bdy_name, state, rid, unnest(plist) AS ptxt, generate_subscripts(plist, 1) AS pi
+  FROM valid
+),
+rings AS (
+  SELECT bdy_type, bdy_id, bdy_name, state, rid, pi, unnest(string_split(ptxt, '),(')) AS rtxt,
+         generate_subscripts(string_split(ptxt, '),('), 1) AS ri
+  FROM parts
+),
+verts AS (
+  SELECT bdy_type, bdy_id, bdy_name, state, rid, pi, ri, unnest(string_split(rtxt, ',')) AS vtxt,
+         generate_subscripts(string_split(rtxt, ','), 1) AS vi
+  FROM rings
+),
+xy AS (
+  SELECT bdy_type, bdy_id, bdy_name, state, rid, pi, ri, vi,
+         CAST(split_part(vtxt, ' ', 1) AS DOUBLE) AS x, CAST(split_part(vtxt, ' ', 2) AS DOUBLE) AS y
+  FROM verts
+),
+edges AS (
+  SELECT bdy_type, bdy_id, bdy_name, state, rid, pi, x AS x1, y AS y1,
+         coalesce(lead(x) OVER w, first_value(x) OVER w) AS x2,
+         coalesce(lead(y) OVER w, first_value(y) OVER w) AS y2
+  FROM xy WINDOW w AS (PARTITION BY rid, pi, ri ORDER BY vi ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+boxes AS (
+  SELECT rid, pi, min(least(x1, x2)) AS bx0, max(greatest(x1, x2)) AS bx1,
+         min(least(y1, y2)) AS by0, max(greatest(y1, y2)) AS by1
+  FROM edges GROUP BY rid, pi
+),
+pts AS (
+  SELECT gid, address_pid, address_type, state AS point_state, longitude AS px, latitude AS py
+  FROM address_points WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+),
+tests AS (
+  SELECT p.gid, e.rid, e.pi,
+         bool_or((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) = 0
+                 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)
+                 AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge,
+         sum(CASE WHEN (y1 <= py AND py < y2 AND (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) > 0)
+                    OR (y2 <= py AND py < y1 AND (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) < 0)
+                  THEN 1 ELSE 0 END) AS crossings
+  FROM pts p
+  JOIN boxes b ON p.px BETWEEN b.bx0 AND b.bx1 AND p.py BETWEEN b.by0 AND b.by1
+  JOIN edges e ON e.rid = b.rid AND e.pi = b.pi
+  GROUP BY p.gid, e.rid, e.pi
+),
+pairs AS (
+  SELECT DISTINCT t.gid, e.bdy_type, e.bdy_id
+  FROM tests t JOIN (SELECT DISTINCT rid, bdy_type, bdy_id FROM edges) e ON e.rid = t.rid
+  WHERE t.on_edge OR t.crossings % 2 = 1
+)
+"""
+
+TAG_ADDRESS_POINTS_SQL = f"""
+WITH {BOUNDARY_EDGES_SQL}
+SELECT p.gid, a.address_pid, a.state, p.bdy_type, p.bdy_id
+FROM pairs p JOIN address_points a ON a.gid = p.gid
+"""
+
+TAG_POINTS_PARTITIONED_SQL = f"""
+WITH {BOUNDARY_EDGES_SQL}
+SELECT gid, bdy_type, bdy_id FROM pairs
+"""
+
+POINTS_PER_BOUNDARY_SQL = f"""
+WITH {BOUNDARY_EDGES_SQL}
+SELECT p.bdy_type, p.bdy_id, count(*) AS point_count,
+       CAST(sum(CASE WHEN a.address_type = 'alias' THEN 1 ELSE 0 END) AS BIGINT) AS alias_count
+FROM pairs p JOIN address_points a ON a.gid = p.gid
+GROUP BY p.bdy_type, p.bdy_id
+"""
+
+POINTS_BY_BOUNDARY_SQL = f"""
+WITH {BOUNDARY_EDGES_SQL}
+SELECT bdy_type, bdy_id, count(*) AS point_count, list_sort(list(gid)) AS gids
+FROM pairs GROUP BY bdy_type, bdy_id
+"""
+
+WRITE_PAIRS_TEXT_SQL = f"""
+WITH {BOUNDARY_EDGES_SQL}
+SELECT CAST(gid AS VARCHAR) || chr(9) || bdy_id AS line FROM pairs WHERE bdy_type = 'locality'
+"""
+
+TAG_POINTS_LEFT_SQL = f"""
+WITH {BOUNDARY_EDGES_SQL},
+names AS (SELECT bdy_id, min(bdy_name) AS bdy_name FROM boundaries WHERE bdy_type = 'locality' GROUP BY bdy_id)
+SELECT a.gid, a.longitude, a.latitude, p.bdy_id, n.bdy_name
+FROM address_points a
+LEFT JOIN (SELECT gid, bdy_id FROM pairs WHERE bdy_type = 'locality') p ON p.gid = a.gid
+LEFT JOIN names n ON n.bdy_id = p.bdy_id
+"""
+
+TAG_POINTS_SUBDIVIDED_SQL = f"""
+WITH {BOUNDARY_EDGES_SQL}
+SELECT gid, bdy_id FROM pairs WHERE bdy_type = 'electorate'
+"""

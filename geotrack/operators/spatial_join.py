@@ -192,6 +192,11 @@ def index_polygons(parts: DataFrame, key_cols: list[str], scale: int = DEFAULT_S
     if stage_path:
         cells.write.mode("overwrite").parquet(f"{stage_path}/cells")
         cells = spark.read.parquet(f"{stage_path}/cells")
+    return measure_index(cells, key_cols, scale)
+
+
+def measure_index(cells: DataFrame, key_cols: list[str], scale: int) -> CellIndex:
+    """Wrap a cell table with its row and edge counts (one small aggregation)."""
     stats = cells.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.aggregate("cands", F.lit(0).cast("long"), lambda acc, c: acc + F.aggregate(

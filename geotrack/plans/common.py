@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import hashlib
+
 from geotrack.functions.wkt import parse_wkt
-from geotrack.operators.spatial_join import DEFAULT_SCALE, CellIndex, index_polygons, polygon_parts
-from geotrack.session import new_output_path
+from geotrack.operators.spatial_join import DEFAULT_SCALE, CellIndex, index_polygons, measure_index, polygon_parts
+from geotrack.session import new_output_path, work_dir
 
 BOUNDARY_PARALLELISM = 16
 LAYERS = ("locality", "postcode", "council", "district", "electorate")
@@ -23,14 +25,46 @@ def parsed_boundaries(boundaries: DataFrame) -> DataFrame:
     return parse_wkt(spread(boundaries), "wkt_geom", "geom", F.col("srid"))
 
 
+def _source_identity(spark: SparkSession, df: DataFrame) -> str | None:
+    """Paths, sizes and modification times of the files behind a scan, or None."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+    return "\n".join(parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def boundary_index(spark: SparkSession, boundaries: DataFrame, name: str,
                    attrs: tuple[str, ...] = (), layer: str | None = None,
                    scale: int = DEFAULT_SCALE) -> CellIndex:
     """Index boundaries for tagging, keyed by ``(bdy_type, bdy_id)`` plus ``attrs``.
 
     ``attrs`` are per-id attributes (the smallest ``bdy_name``/``state`` of the id),
-    so they never split one id into several candidates.
+    so they never split one id into several candidates. Boundary layers change
+    rarely, so the index is kept in the work folder under a key made of the source
+    files' paths, sizes and modification times plus the parameters; a later job on
+    the same files reads it instead of parsing the polygons again.
     """
+    source = _source_identity(spark, boundaries)
+    stage = None
+    if source is not None:
+        key = hashlib.sha1(f"{source}|{name}|{attrs}|{layer}|{scale}".encode()).hexdigest()[:20]
+        stage = f"{work_dir(spark)}/boundary-index/{key}"
+        if path_exists(spark, f"{stage}/cells/_SUCCESS"):
+            keys = ["bdy_type", "bdy_id", *attrs]
+            return measure_index(spark.read.parquet(f"{stage}/cells"), keys, scale)
     if layer is not None:
         boundaries = boundaries.filter(F.col("bdy_type") == layer)
     keys = ["bdy_type", "bdy_id"]
@@ -39,7 +73,22 @@ def boundary_index(spark: SparkSession, boundaries: DataFrame, name: str,
     if attrs:
         names = boundaries.groupBy(*keys).agg(*[F.min(a).alias(a) for a in attrs])
         parts = parts.join(F.broadcast(names), on=keys, how="left")
-    return index_polygons(parts, [*keys, *attrs], scale, stage_path=new_output_path(spark, f"index-{name}"))
+    return index_polygons(parts, [*keys, *attrs], scale,
+                          stage_path=stage or new_output_path(spark, f"index-{name}"))
+
+
+def reusable_path(spark: SparkSession, source: DataFrame, name: str, params: str = "") -> tuple[str, bool]:
+    """A work-folder path for a result derived from ``source`` and whether it is complete.
+
+    The key is the source files' paths, sizes and modification times plus ``params``,
+    so a changed input never reuses an old result.
+    """
+    identity = _source_identity(spark, source)
+    if identity is None:
+        return new_output_path(spark, name), False
+    key = hashlib.sha1(f"{identity}|{name}|{params}".encode()).hexdigest()[:20]
+    path = f"{work_dir(spark)}/derived/{name}-{key}"
+    return path, path_exists(spark, f"{path}/_SUCCESS")
 
 
 def address_points_xy(points: DataFrame, *cols: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geotrack.operators import reports, tracks
 from geotrack.operators.spatial_join import tag_points
 from geotrack.operators.tracks import PING_COLUMNS, VEHICLE
-from geotrack.plans.common import boundary_index, write_and_read
+from geotrack.plans.common import boundary_index, reusable_path, write_and_read
 from geotrack.session import new_output_path
 from geotrack.sources.tables import read_table
 
@@ -101,9 +101,16 @@ TRIP_COLUMNS = ["vehicle_id", "segment_id", "is_stopped", "point_count", "min_po
 
 
 def trips_and_stops_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and stops with feed and end positions, staged once under the work folder."""
-    runs = tracks.trips_and_stops(tracks.prepared_pings(_pings(spark, data_dir)))
-    return write_and_read(runs, spark, "trips_and_stops_all")
+    """Trips and stops with feed and end positions, staged once per ping table.
+
+    Reports over trips read this staged table; it is rebuilt only when the ping
+    files change.
+    """
+    pings = _pings(spark, data_dir)
+    path, done = reusable_path(spark, pings, "trips-and-stops")
+    if not done:
+        tracks.trips_and_stops(tracks.prepared_pings(pings)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def trips_and_stops(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,

@@ -12,9 +12,9 @@ from geotrack.functions.projection import project
 from geotrack.functions.wkt import (parse_wkt, part_count, point_ewkt, ring_count, to_ewkt, to_wkt,
                                     vertex_count)
 from geotrack.operators import geometry_ops, layout
-from geotrack.operators.spatial_join import index_polygons, tag_points
+from geotrack.operators.spatial_join import DEFAULT_SCALE, index_polygons, measure_index, tag_points
 from geotrack.operators.subdivide import subdivide
-from geotrack.plans.common import address_points_xy, parsed_boundaries, spread
+from geotrack.plans.common import address_points_xy, path_exists, parsed_boundaries, reusable_path, spread
 from geotrack.session import new_output_path
 from geotrack.sources.geoparquet import read_geoparquet, write_geoparquet
 from geotrack.sources.tables import read_table
@@ -275,24 +275,27 @@ def read_geoparquet_bbox(spark: SparkSession, data_dir: str, bbox=GEOPARQUET_QUE
 
 
 def subdivided_index(spark: SparkSession, data_dir: str, layer: str, limits: list[int]):
-    """One index over the layer's pieces for every vertex limit, keyed by (limit, bdy_id)."""
-    b = _boundaries(spark, data_dir).filter(F.col("bdy_type") == layer)
-    parsed = parsed_boundaries(b)
-    polys = F.when(F.col("geom.kind").isin("POLYGON", "MULTIPOLYGON"), F.col("geom.parts"))
-    parts = parsed.select("bdy_id", F.explode(polys).alias("rings"))
-    path = new_output_path(spark, f"parts-{layer}")
-    parts.write.mode("overwrite").parquet(path)
-    staged = spread(spark.read.parquet(path))
-    pieces = None
-    for limit in limits:
-        cut = cut_parts(staged, limit).withColumn("vertex_limit", F.lit(limit))
-        pieces = cut if pieces is None else pieces.unionByName(cut)
-    piece_path = new_output_path(spark, f"pieces-{layer}")
-    pieces.write.mode("overwrite").parquet(piece_path)
-    pieces = spark.read.parquet(piece_path)
-    as_parts = pieces.select("vertex_limit", "bdy_id", F.col("piece").alias("rings"),
-                             F.col("piece_no").alias("part_no"))
-    index = index_polygons(as_parts, ["vertex_limit", "bdy_id"], stage_path=new_output_path(spark, f"index-{layer}"))
+    """One index over the layer's pieces for every vertex limit, keyed by (limit, bdy_id).
+
+    Pieces and index are staged once per boundary table and parameter set.
+    """
+    b = _boundaries(spark, data_dir)
+    base, _ = reusable_path(spark, b, f"subdivided-{layer}", ",".join(map(str, limits)))
+    if not path_exists(spark, f"{base}/index/cells/_SUCCESS"):
+        parsed = parsed_boundaries(b.filter(F.col("bdy_type") == layer))
+        polys = F.when(F.col("geom.kind").isin("POLYGON", "MULTIPOLYGON"), F.col("geom.parts"))
+        parsed.select("bdy_id", F.explode(polys).alias("rings")).write.mode("overwrite").parquet(f"{base}/parts")
+        staged = spread(spark.read.parquet(f"{base}/parts"))
+        pieces = None
+        for limit in limits:
+            cut = cut_parts(staged, limit).withColumn("vertex_limit", F.lit(limit))
+            pieces = cut if pieces is None else pieces.unionByName(cut)
+        pieces.write.mode("overwrite").parquet(f"{base}/pieces")
+        as_parts = spark.read.parquet(f"{base}/pieces").select(
+            "vertex_limit", "bdy_id", F.col("piece").alias("rings"), F.col("piece_no").alias("part_no"))
+        index_polygons(as_parts, ["vertex_limit", "bdy_id"], stage_path=f"{base}/index")
+    pieces = spark.read.parquet(f"{base}/pieces")
+    index = measure_index(spark.read.parquet(f"{base}/index/cells"), ["vertex_limit", "bdy_id"], DEFAULT_SCALE)
     return pieces, index
 
 

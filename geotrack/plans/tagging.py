@@ -19,7 +19,8 @@ def _of_layer(layer: str):
 
 def _tagged(spark: SparkSession, data_dir: str, strategy: str = "auto") -> DataFrame:
     points = address_points_xy(read_table(spark, data_dir, "address_points"), "gid", "address_pid", "state")
-    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers")
+    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers",
+                           attrs=("bdy_name",))
     return tag_points(points, index, strategy=strategy)
 
 
@@ -41,14 +42,16 @@ def tag_points_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_points_partitioned(spark: SparkSession, data_dir: str, partitions: int = 64) -> DataFrame:
     """The same pairs with both sides laid out on one shared hash partitioning of cells."""
     points = address_points_xy(read_table(spark, data_dir, "address_points"), "gid")
-    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers")
+    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers",
+                           attrs=("bdy_name",))
     return tag_points_copartitioned(points, index, partitions).select("gid", "bdy_type", "bdy_id")
 
 
 def points_per_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address points and alias addresses per boundary of each layer (the headline count)."""
     points = address_points_xy(read_table(spark, data_dir, "address_points"), "gid", "address_type")
-    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers")
+    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers",
+                           attrs=("bdy_name",))
     tagged = tag_points(points, index)
     return tagged.groupBy("bdy_type", "bdy_id").agg(
         F.count(F.lit(1)).alias("point_count"),
@@ -58,7 +61,8 @@ def points_per_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boundary with the sorted list of address point ids inside it."""
     points = address_points_xy(read_table(spark, data_dir, "address_points"), "gid")
-    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers")
+    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers",
+                           attrs=("bdy_name",))
     tagged = tag_points(points, index)
     return tagged.groupBy("bdy_type", "bdy_id").agg(
         F.count(F.lit(1)).alias("point_count"), F.sort_array(F.collect_list("gid")).alias("gids"))
@@ -102,7 +106,7 @@ def tag_points_all_layers(spark: SparkSession, data_dir: str, jdbc_url: str | No
     """
     addresses = read_table(spark, data_dir, "address_points")
     carried = ["gid", "address_pid", "locality_pid", "locality_name", "postcode", "state"]
-    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers-names",
+    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers",
                            attrs=("bdy_name",))
     tagged = tag_points(address_points_xy(addresses, *carried), index, how="left", match="array")
     cols = []

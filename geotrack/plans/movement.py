@@ -9,7 +9,11 @@ from geotrack.operators import reports, tracks
 from geotrack.operators.spatial_join import tag_points
 from geotrack.operators.tracks import PING_COLUMNS, VEHICLE
 from geotrack.plans.common import boundary_index, reusable_path, write_and_read
+from geotrack.plans.zones import time_zone_index
+from geotrack.functions.projection import AUSTRALIAN_ALBERS
 from geotrack.session import new_output_path
+from geotrack.sources.files import read_bulk_csv, write_bulk_csv, write_csv_report
+from geotrack.sources.jdbc import write_jdbc
 from geotrack.sources.tables import read_table
 
 # the box crossed by several trackers: longitude and latitude ranges, borders excluded
@@ -123,7 +127,6 @@ def trips_and_stops(spark: SparkSession, data_dir: str, jdbc_url: str | None = N
     trips = spark.read.parquet(f"{base}/trips")
     stops = spark.read.parquet(f"{base}/stops")
     if jdbc_url:
-        from geotrack.sources.jdbc import write_jdbc
         write_jdbc(trips, jdbc_url, "trips", mode="overwrite", options=jdbc_options)
         write_jdbc(stops, jdbc_url, "stops", mode="overwrite", options=jdbc_options)
     return trips.unionByName(stops)
@@ -133,13 +136,11 @@ def export_moving_segments(spark: SparkSession, data_dir: str, jdbc_url: str | N
                            jdbc_options: dict[str, str] | None = None) -> DataFrame:
     """Two-point moving segments, written as headerless quoted CSV shards by UTC date."""
     segs = tracks.moving_segments(tracks.prepared_pings(_pings(spark, data_dir)))
-    from geotrack.sources.files import write_bulk_csv, read_bulk_csv
     path = new_output_path(spark, "export_moving_segments")
     dated = segs.withColumn("date_utc", F.to_date("time_utc"))
     write_bulk_csv(dated, path, partition_by=["date_utc"])
     loaded = read_bulk_csv(spark, path, dated.schema, partition_by=["date_utc"]).drop("date_utc")
     if jdbc_url:
-        from geotrack.sources.jdbc import write_jdbc
         write_jdbc(loaded, jdbc_url, "moving_segments", mode="overwrite", options=jdbc_options)
     return loaded
 
@@ -161,7 +162,6 @@ def fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pings = _pings(spark, data_dir).dropDuplicates()
     runs = trips_and_stops_table(spark, data_dir)
     report = reports.fleet_report(pings, runs.filter(~F.col("is_stopped")), runs.filter(F.col("is_stopped")))
-    from geotrack.sources.files import write_csv_report
     return write_csv_report(report.orderBy(VEHICLE, "src"), new_output_path(spark, "fleet_report"))
 
 
@@ -170,7 +170,6 @@ def daily_trip_stop_report(spark: SparkSession, data_dir: str, zone: str = REPOR
     runs = trips_and_stops_table(spark, data_dir)
     report = reports.daily_trip_stop_report(runs.filter(~F.col("is_stopped")), runs.filter(F.col("is_stopped")),
                                             zone)
-    from geotrack.sources.files import write_csv_report
     return write_csv_report(report.orderBy("src", "date_local"), new_output_path(spark, "daily_trip_stop_report"))
 
 
@@ -199,7 +198,6 @@ def trip_od_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def localise_ping_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pings tagged with their time zone and local wall-clock time and date."""
-    from geotrack.plans.zones import time_zone_index
     pings = _pings(spark, data_dir).dropDuplicates()
     index = time_zone_index(spark, read_table(spark, data_dir, "time_zones"))
     tagged = tag_points(pings, index, x="longitude", y="latitude", how="left", match="first")
@@ -212,14 +210,14 @@ def localise_ping_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _albers_sql(lon: str, lat: str) -> tuple[str, str]:
     """EPSG:3577 x and y of a lon/lat pair as SQL text (same closed form as the projection)."""
-    from geotrack.functions.projection import AUSTRALIAN_ALBERS as A
-    n, c, rho0 = A.constants
-    e2 = A.e2
+    a_ = AUSTRALIAN_ALBERS
+    n, c, rho0 = a_.constants
+    e2 = a_.e2
     e = e2 ** 0.5
     s = f"sin(radians({lat}))"
     q = f"((1 - {e2}) * ({s} / (1 - {e2} * {s} * {s}) - (1 / (2 * {e})) * ln((1 - {e} * {s}) / (1 + {e} * {s}))))"
-    rho = f"({A.a} * sqrt({c} - {n} * {q}) / {n})"
-    theta = f"({n} * radians({lon} - {A.lon0}))"
+    rho = f"({a_.a} * sqrt({c} - {n} * {q}) / {n})"
+    theta = f"({n} * radians({lon} - {a_.lon0}))"
     return f"({rho} * sin({theta}))", f"({rho0} - {rho} * cos({theta}))"
 
 

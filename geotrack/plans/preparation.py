@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from geotrack.functions.keys import geohash, xz2, z2
 from geotrack.functions.measures import parts_area, polygon_area, projected_length, signed_area
-from geotrack.functions.numbers import plain_double
 from geotrack.functions.projection import project
-from geotrack.functions.wkt import (parse_wkt, part_count, point_ewkt, ring_count, to_ewkt, to_wkt,
-                                    vertex_count)
+from geotrack.functions.wkt import (parse_wkt, part_count, point_ewkt, ring_count, srid_prefix, strip_srid,
+                                    to_wkt, vertex_count)
 from geotrack.operators import geometry_ops, layout
 from geotrack.operators.spatial_join import DEFAULT_SCALE, index_polygons, measure_index, tag_points
 from geotrack.operators.subdivide import subdivide
@@ -341,7 +340,6 @@ def normalise_ewkt(spark: SparkSession, data_dir: str, srid: int = 4326) -> Data
 
 def check_geometry_type(spark: SparkSession, data_dir: str, srid: int = 4326) -> DataFrame:
     """Per category: rows, NULL text, wrong kind, wrong SRID and malformed text."""
-    from geotrack.functions.wkt import srid_prefix, strip_srid
     f = read_table(spark, data_dir, "map_features")
     text = F.col("geom_text")
     declared = F.create_map(*[x for k, v in DECLARED_KINDS.items() for x in (F.lit(k), F.lit(v))])
@@ -393,11 +391,3 @@ def union_point_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("feature").alias("source"), F.col("feature_id").cast("string").alias("point_id"),
         g["parts"][0][0][0]["x"].alias("x"), g["parts"][0][0][0]["y"].alias("y"))
     return addr.unionByName(feats)
-
-
-def to_ewkt_text(g: Column) -> Column:
-    return to_ewkt(g)
-
-
-def plain(c: Column) -> Column:
-    return plain_double(c)

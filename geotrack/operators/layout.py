@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotrack.functions.keys import z2
+from geotrack.session import work_dir
 
 
 def sort_rows(df: DataFrame, keys: list[Column]) -> DataFrame:
@@ -20,11 +21,16 @@ def add_surrogate_key(df: DataFrame, order: list[Column], partitions: int = 16,
     Rows are range-partitioned and sorted on ``order``; within a partition the
     position is the consecutive part of ``monotonically_increasing_id``; each
     partition's offset is the running total of the partition sizes before it, a
-    table with one row per partition.
+    table with one row per partition. The keyed layout is checkpointed to the work
+    folder so that sizes and positions come from one evaluation.
     """
     laid_out = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     keyed = laid_out.withColumn("_mid", F.monotonically_increasing_id()) \
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+    # range bounds come from sampling seeded per evaluation, so the layout is
+    # materialised once and both the sizes and the positions are read from it
+    work_dir(df.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     sizes = keyed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_offset", F.coalesce(
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -90,8 +96,9 @@ def running_total(df: DataFrame, order_col: str, value_col: str, partitions: int
             carried += int(vals.sum())
             yield pdf
 
-    local = laid_out.mapInPandas(local_sums, schema)
-    sums = laid_out.groupBy("_p").agg(F.sum(value_col).alias("_ps"))
+    work_dir(df.sparkSession)
+    local = laid_out.mapInPandas(local_sums, schema).checkpoint(eager=True)
+    sums = local.groupBy("_p").agg(F.sum(value_col).alias("_ps"))
     offsets = sums.withColumn("_off", F.coalesce(
         F.sum("_ps").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return (local.join(F.broadcast(offsets.select("_p", "_off")), on="_p")

@@ -391,3 +391,71 @@ def union_point_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("feature").alias("source"), F.col("feature_id").cast("string").alias("point_id"),
         g["parts"][0][0][0]["x"].alias("x"), g["parts"][0][0][0]["y"].alias("y"))
     return addr.unionByName(feats)
+
+
+# ---- oracle SQL for DuckDB ---------------------------------------------------------------------
+
+LABEL_BOUNDARIES_SQL = """
+SELECT DISTINCT bdy_id, bdy_type, right(bdy_id, 1) || ' - ' || bdy_type AS label FROM boundaries
+"""
+
+SORT_BOUNDARIES_SQL = """
+SELECT bdy_id, bdy_type, bdy_name, state, srid, wkt_geom FROM boundaries
+ORDER BY bdy_type, bdy_id, wkt_geom NULLS LAST
+"""
+
+ADD_SURROGATE_KEY_SQL = """
+SELECT row_number() OVER (ORDER BY bdy_type NULLS LAST, bdy_id NULLS LAST, wkt_geom NULLS LAST,
+                                   bdy_name NULLS LAST, state NULLS LAST, srid NULLS LAST) AS gid,
+       bdy_id, bdy_type, bdy_name, state, srid, wkt_geom
+FROM boundaries
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT feature_id, count(*) AS row_count FROM map_features
+GROUP BY feature_id HAVING count(*) > 1 OR feature_id IS NULL
+"""
+
+NORMALISE_EWKT_SQL = """
+SELECT feature_id, geom_text,
+       CASE WHEN geom_text IS NULL THEN NULL
+            WHEN starts_with(upper(ltrim(geom_text)), 'SRID=') THEN geom_text
+            ELSE 'SRID=4326;' || geom_text END AS ewkt
+FROM map_features
+"""
+
+MAKE_POINTS_SQL = """
+SELECT gid, 4326 AS srid,
+       CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL THEN longitude END AS x,
+       CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL THEN latitude END AS y,
+       'SRID=4326;POINT (' || CAST(longitude AS VARCHAR) || ' ' || CAST(latitude AS VARCHAR) || ')' AS ewkt
+FROM address_points
+"""
+
+Z2_KEYS_SQL = """
+WITH q AS (
+  SELECT gid, longitude, latitude,
+         CAST(least(greatest(floor((longitude + 180) / 360 * 262144), 0), 262143) AS BIGINT) AS xi,
+         CAST(least(greatest(floor((latitude + 90) / 180 * 262144), 0), 262143) AS BIGINT) AS yi
+  FROM address_points
+)
+SELECT gid,
+       CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL THEN
+         CAST(list_sum([(((xi >> k) & 1) << (2 * k)) | (((yi >> k) & 1) << (2 * k + 1)) FOR k IN range(18)]) AS BIGINT)
+       END AS z2
+FROM q
+"""
+
+SAMPLE_EVERY_NTH_SQL = """
+SELECT gid, address_pid, longitude, latitude FROM (
+  SELECT gid, address_pid, longitude, latitude, row_number() OVER (ORDER BY gid) AS rn FROM address_points)
+WHERE rn % 4 = 0
+"""
+
+LONGITUDE_BUCKETS_SQL = """
+WITH ranked AS (
+  SELECT gid, CAST(trunc(percent_rank() OVER (ORDER BY longitude) * 100) AS INTEGER) AS bucket
+  FROM address_points WHERE longitude IS NOT NULL
+)
+SELECT a.gid, a.longitude, r.bucket FROM address_points a LEFT JOIN ranked r ON r.gid = a.gid
+"""

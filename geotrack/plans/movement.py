@@ -358,3 +358,30 @@ SELECT band AS speed, count(*) AS point_count,
        CAST(trunc(count(*) FILTER (WHERE prev_gap <= 120) / count(*) * 100.0) AS INTEGER) AS sec_120
 FROM b GROUP BY band
 """
+
+TRACK_POINTS_SQL = f"""
+kept AS (SELECT DISTINCT * FROM pings WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+proj AS (SELECT *, {_XM} AS x_m, {_YM} AS y_m FROM kept),
+seq AS (
+  SELECT *, row_number() OVER w AS point_id,
+         unix_time - lag(unix_time) OVER w AS prev_time_gap_s, lead(unix_time) OVER w - unix_time AS next_time_gap_s,
+         sqrt(power(x_m - lag(x_m) OVER w, 2) + power(y_m - lag(y_m) OVER w, 2)) AS prev_distance_m,
+         sqrt(power(lead(x_m) OVER w - x_m, 2) + power(lead(y_m) OVER w - y_m, 2)) AS next_distance_m
+  FROM proj WINDOW w AS (PARTITION BY vehicle_id ORDER BY {_ORDER})
+)
+SELECT vehicle_id, CAST(point_id AS INTEGER) AS point_id, time_utc, unix_time, longitude, latitude, speed, bearing,
+       prev_time_gap_s, next_time_gap_s, prev_distance_m, next_distance_m,
+       'SRID=4326;POINT (' || CAST(longitude AS VARCHAR) || ' ' || CAST(latitude AS VARCHAR) || ')' AS geom
+FROM seq
+"""
+
+AREA_TRACK_POINTS_SQL = f"""
+WITH {TRACK_POINTS_SQL.replace("FROM pings WHERE", "FROM pings WHERE vehicle_id IN (SELECT vehicle_id FROM pings "
+                                   "WHERE longitude > 151.128870 AND longitude < 151.163727 AND latitude > -33.893983 "
+                                   "AND latitude < -33.875505) AND", 1)}
+"""
+
+SINGLE_TRACK_POINTS_SQL = f"""
+WITH {TRACK_POINTS_SQL.replace("FROM pings WHERE", "FROM pings WHERE vehicle_id = (SELECT vehicle_id FROM pings "
+                                   "GROUP BY vehicle_id ORDER BY count(*) DESC, vehicle_id LIMIT 1) AND", 1)}
+"""

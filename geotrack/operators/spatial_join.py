@@ -47,10 +47,18 @@ def _on_edge(e: str, x: str, y: str) -> str:
             f" AND {y} BETWEEN least({e}.y1, {e}.y2) AND greatest({e}.y1, {e}.y2))")
 
 
+ON_EDGE_MARK = 1 << 20
+
+
 def part_contains_sql(p: str, x: str, y: str) -> str:
-    """SQL test: is point (x, y) in cell part ``p`` (struct of ``full`` and ``edges``)."""
-    return (f"({p}.full OR exists({p}.edges, e -> {_on_edge('e', x, y)}) OR "
-            f"aggregate({p}.edges, 0, (n, e) -> n + IF({_crosses('e', x, y)}, 1, 0)) % 2 = 1)")
+    """SQL test: is point (x, y) in cell part ``p`` (struct of ``full`` and ``edges``).
+
+    One pass over the edges: an edge the point lies on adds a large mark, a crossed
+    edge adds one; the point is in the part if it met an edge or crossed an odd number.
+    """
+    step = f"CASE WHEN {_on_edge('e', x, y)} THEN {ON_EDGE_MARK} WHEN {_crosses('e', x, y)} THEN 1 ELSE 0 END"
+    return (f"({p}.full OR aggregate({p}.edges, 0, (n, e) -> n + {step}, "
+            f"n -> n >= {ON_EDGE_MARK} OR n % 2 = 1))")
 
 
 def cell_key(x: Column, y: Column, scale: int = DEFAULT_SCALE) -> Column:

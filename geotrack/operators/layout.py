@@ -111,14 +111,24 @@ def balanced_cells(points: DataFrame, x: str = "x", y: str = "y", max_rows: int
     """Z-order quadtree cells holding at most ``max_rows`` points each.
 
     Counts are taken once at the finest level and rolled up level by level on the
-    count table (never on the points); a cell is final when it is within the cap
+    count tables (never on the points); a cell is final when it is within the cap
     (or at the finest level) and its parent is not.
     """
     keyed = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(z2(F.col(x), F.col(y), bits).alias("z"))
-    finest = keyed.groupBy("z").agg(F.count(F.lit(1)).alias("n"))
-    levels = finest.select(F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("level"), "z", "n") \
-        .withColumn("cell", F.expr(f"shiftright(z, ({bits} - level) * 2)"))
-    counts = levels.groupBy("level", "cell").agg(F.sum("n").alias("point_count"))
+    level_counts = keyed.groupBy("z").agg(F.count(F.lit(1)).alias("point_count")) \
+        .select(F.lit(bits).alias("level"), F.col("z").alias("cell"), "point_count")
+    # roll the counts up one level at a time; each level's table is at most a quarter
+    # of the one below, so all levels together cost about a third more than the finest
+    per_level = [level_counts]
+    for level in range(bits - 1, -1, -1):
+        level_counts = level_counts.groupBy(F.shiftright(F.col("cell"), 2).alias("cell")).agg(
+            F.sum("point_count").alias("point_count")).select(F.lit(level).alias("level"), "cell", "point_count")
+        per_level.append(level_counts)
+    counts = per_level[0]
+    for more in per_level[1:]:
+        counts = counts.unionByName(more)
+    work_dir(points.sparkSession)
+    counts = counts.checkpoint(eager=True)
     parents = counts.select((F.col("level") + 1).alias("level"), F.col("cell").alias("parent"),
                             F.col("point_count").alias("parent_count"))
     with_parent = counts.withColumn("parent", F.shiftright(F.col("cell"), 2)) \

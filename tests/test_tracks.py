@@ -15,7 +15,7 @@ T0 = dt.datetime(2024, 3, 10, 23, 50, 0, tzinfo=dt.timezone.utc)
 
 
 def pings_frame(spark, rows):
-    """rows: (vehicle, seconds after T0, speed); positions step east along a parallel."""
+    """Made-up pings for tests. rows: (vehicle, seconds after T0, speed); positions step east."""
     data = []
     for k, (v, s, speed) in enumerate(rows):
         t = T0 + dt.timedelta(seconds=s)

@@ -13,6 +13,7 @@ from geotrack.functions.wkt import (parse_wkt, part_count, point_ewkt, ring_coun
 from geotrack.operators import geometry_ops, layout
 from geotrack.operators.spatial_join import DEFAULT_SCALE, index_polygons, measure_index, tag_points
 from geotrack.operators.subdivide import subdivide
+from geotrack.plans import tagging as tagging_sql
 from geotrack.plans.common import address_points_xy, path_exists, parsed_boundaries, reusable_path, spread
 from geotrack.session import new_output_path
 from geotrack.sources.geoparquet import read_geoparquet, write_geoparquet
@@ -459,3 +460,11 @@ WITH ranked AS (
 )
 SELECT a.gid, a.longitude, r.bucket FROM address_points a LEFT JOIN ranked r ON r.gid = a.gid
 """
+
+LAYER_EXTENT_SQL = f"""
+WITH {tagging_sql.BOUNDARY_EDGES_SQL},
+boxes_by_layer AS (SELECT bdy_type, min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax FROM xy GROUP BY 1),
+counts AS (SELECT bdy_type, count(*) AS row_count FROM boundaries GROUP BY 1)
+SELECT c.bdy_type, c.row_count, b.xmin, b.ymin, b.xmax, b.ymax
+FROM counts c LEFT JOIN boxes_by_layer b ON b.bdy_type = c.bdy_type
+"""

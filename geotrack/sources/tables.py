@@ -82,7 +82,14 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables with its declared schema."""
+    """Read one of the known tables with its declared schema.
+
+    All times in these tables are UTC and the jobs' dates (UTC dates, feed time
+    parsing, local wall-clock conversions) are defined against UTC, so reading a
+    table pins the session time zone to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

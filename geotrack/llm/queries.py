@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrack.llm.line_dedup import LineIndex
 from geotrack.llm.quality_rules import judge_quality, measure_quality
 from geotrack.llm.storage import stored
 from geotrack.session import table_path
@@ -22,3 +23,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
               "character_distance", "word_distance")
     return judged.select("doc_id", *[F.col("quality")[c].alias(c) for c in fields])
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document after lines found in ten or more documents are dropped: line counts and text digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = LineIndex.build(docs, min_documents=10).drop_lines(docs)
+    return cleaned.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geotrack.llm.line_dedup import LineIndex
 from geotrack.llm.quality_rules import judge_quality, measure_quality
+from geotrack.llm.simhash import near_duplicate_groups
 from geotrack.llm.storage import stored
 from geotrack.session import table_path
 
@@ -30,3 +31,10 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = LineIndex.build(docs, min_documents=10).drop_lines(docs)
     return cleaned.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+    hexed = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return groups.select("doc_id", hexed.alias("fingerprint"), "component_id")

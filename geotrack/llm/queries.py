@@ -9,6 +9,7 @@ from geotrack.llm.line_dedup import LineIndex
 from geotrack.llm.quality_rules import judge_quality, measure_quality
 from geotrack.llm.simhash import near_duplicate_groups
 from geotrack.llm.storage import stored
+from geotrack.llm.substring_dedup import drop_repeated_passages
 from geotrack.session import table_path
 
 
@@ -38,3 +39,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
     hexed = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", hexed.alias("fingerprint"), "component_id")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of 13 words that an earlier one has: word counts and text digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs, window=13).select(
+        "doc_id", "words.n_words", "words.n_removed", F.sha2("text", 256).alias("kept_sha256"))

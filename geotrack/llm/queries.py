@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrack.llm.line_dedup import LineIndex
+from geotrack.llm.mixing import plan_mix
 from geotrack.llm.quality_rules import judge_quality, measure_quality
 from geotrack.llm.simhash import near_duplicate_groups
 from geotrack.llm.storage import stored
@@ -46,3 +47,9 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return drop_repeated_passages(docs, window=13).select(
         "doc_id", "words.n_words", "words.n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources, weighing 1, 2, 3 in turn, takes."""
+    mix = plan_mix(read_table(spark, data_dir, "documents"), weights=(1, 2, 3))
+    return mix.taken().select("doc_id", "size", "source_size", "target", "taken")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from geotrack.llm.quality_rules import judge_quality, measure_quality
 from geotrack.llm.simhash import near_duplicate_groups
 from geotrack.llm.storage import stored
 from geotrack.llm.substring_dedup import drop_repeated_passages
-from geotrack.session import table_path
+from geotrack.llm.token_files import ids_crc32, read_token_files, write_token_files
+from geotrack.session import new_output_path, table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +56,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources, weighing 1, 2, 3 in turn, takes."""
     mix = plan_mix(read_table(spark, data_dir, "documents"), weights=(1, 2, 3))
     return mix.taken().select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids in token files written from all documents."""
+    path = new_output_path(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer, end_id=1)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("tokens").alias("ids_crc32"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geotrack.llm.line_dedup import LineIndex
 from geotrack.llm.mixing import plan_mix
 from geotrack.llm.quality_rules import judge_quality, measure_quality
+from geotrack.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from geotrack.llm.simhash import near_duplicate_groups
 from geotrack.llm.storage import stored
 from geotrack.llm.substring_dedup import drop_repeated_passages
@@ -64,3 +65,12 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer, end_id=1)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("tokens").alias("ids_crc32"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and whether decoding them gives the text back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("pieces", encode_pieces("text", model))
+    restored = decode_pieces("pieces", model) == F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", restored.alias("restored"))

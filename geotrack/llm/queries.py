@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from geotrack.llm.chat_template import format_conversations, read_turns, unescape
+from geotrack.llm.fingerprints import fingerprint_text, fingerprint_texts, likeness
 from geotrack.llm.line_dedup import LineIndex
 from geotrack.llm.mixing import plan_mix
 from geotrack.llm.quality_rules import judge_quality, measure_quality
@@ -15,6 +20,7 @@ from geotrack.llm.simhash import near_duplicate_groups
 from geotrack.llm.storage import stored
 from geotrack.llm.substring_dedup import drop_repeated_passages
 from geotrack.llm.token_files import ids_crc32, read_token_files, write_token_files
+from geotrack.llm.url_filter import judge_urls
 from geotrack.session import new_output_path, table_path
 
 
@@ -74,3 +80,47 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("pieces", encode_pieces("text", model))
     restored = decode_pieces("pieces", model) == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", restored.alias("restored"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).select("page_id", "judged.*")
+
+
+def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Turns and trained text of every conversation as read back from its formatted text, by length and digest."""
+    @F.pandas_udf(T.StructType().add("n_turns", "long").add("turns_sha256", "string").add("loss_chars", "long")
+                  .add("loss_sha256", "string").add("formatted_chars", "long"))
+    def digests(formatted: pd.Series, loss: pd.Series) -> pd.DataFrame:
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        out = []
+        for text, spans in zip(formatted, loss):
+            turns = read_turns(text)
+            learnt = "".join(unescape(text[s["start"]:s["end"]]) for s in spans)
+            out.append((len(turns), digest("".join(f"{role}\n{said}\n" for role, said in turns)), len(learnt), digest(learnt), len(text)))
+        return pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    found = format_conversations(conversations)
+    return found.select("conv_id", digests("formatted", "loss").alias("d")).select("conv_id", "d.*")
+
+
+def compared_fingerprints(texts: DataFrame) -> DataFrame:
+    """Likeness of every document to its edited text and to the next document.
+
+    ``texts`` has ``doc_id``, ``next_id``, ``text`` and ``edited``.
+    """
+    both = F.explode(F.array(*[F.struct(F.lit(kind).alias("edited"), F.col(c).alias("text"))
+                               for kind, c in ((False, "text"), (True, "edited"))])).alias("version")
+    rows = texts.select("doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                        F.sha2("edited", 256).alias("edited_sha256"), both)
+    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    found = stored(fingerprint_texts(rows.select(*keys, "version.*"), *keys, "edited"), "fingerprints")
+    own, edited = found.filter(~F.col("edited")).drop("edited"), found.filter("edited")
+    edited = edited.select("doc_id", F.col("samples").alias("edited_samples"))
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("next_samples"))
+    return own.join(edited, "doc_id").join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("samples")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_samples")).alias("edited_fingerprint"),
+        likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"),
+        likeness(F.col("samples"), F.col("next_samples")).alias("near_next"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geotrack.llm.texts import let, words_of
 
-SAMPLES = 16
+SAMPLES = 32
 
 
 def word_counts(text: Column) -> Column:

@@ -42,6 +42,6 @@ def test_odd_rows(spark):
     rows = [(1, "a b", 0, "x"), (1, "a b", 0, "x"), (None, "a\tb", 0, "x"), (2, None, 0, "x"), (3, "", 0, "x"), (1, "c", 0, "x")]
     found = fingerprint_texts(spark.createDataFrame(rows, SCHEMA), "doc_id").select("doc_id", fingerprint_text(F.col("samples")).alias("f")).collect()
     by_id = Counter(r.doc_id for r in found)
-    assert by_id == {1: 3, None: 1, 2: 1, 3: 1} and {len(r.f) for r in found} == {64}
+    assert by_id == {1: 3, None: 1, 2: 1, 3: 1} and {len(r.f) for r in found} == {128}
     assert len({r.f for r in found if r.doc_id in (2, 3)}) == 1 and len({r.f for r in found if r.doc_id in (1, None)}) == 2
     assert fingerprint_texts(spark.createDataFrame([], SCHEMA), "doc_id").count() == 0

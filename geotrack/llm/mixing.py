@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from geotrack.llm.storage import stored
+from geotrack.llm.storage import spread, stored
 from geotrack.llm.texts import word_count
 
 BLOCK_WORDS = 128
@@ -123,7 +123,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words:
     rows = sources.withColumn("shards", shards).filter("quota > 0").withColumn(
         "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("quota") - 1, F.lit(SLOTS_PER_ROW).cast("long"))))
     last = F.least(F.col("first") + SLOTS_PER_ROW, F.col("quota")) - 1
-    slots = rows.repartition("source_rank", "first").withColumn("slot", F.explode(F.sequence("first", last)))
+    slots = spread(rows, "source_rank", "first").withColumn("slot", F.explode(F.sequence("first", last)))
     key = (F.lit(seed), F.col("source_rank"), F.floor(F.col("slot") / F.col("blocks")))
     slots = slots.select("source_rank", "slot", F.pmod(F.xxhash64(F.lit(seed), "source_rank", "slot"), "shards").alias("shard"),
                          permuted(F.pmod("slot", "blocks"), F.col("blocks"), *key).alias("block"))

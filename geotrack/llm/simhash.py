@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotrack.llm.components import connected_components
-from geotrack.llm.storage import stored
+from geotrack.llm.storage import spread, stored
 
 SEED = 42
 BITS = 64
@@ -85,7 +85,7 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
     choices = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("shared"))
                         for i, m in enumerate(_block_masks(max_bits))])
-    met = fingerprints.select("fingerprint").distinct().select("fingerprint", F.explode(choices).alias("block"))
+    met = spread(fingerprints.select("fingerprint"), "fingerprint").distinct().select("fingerprint", F.explode(choices).alias("block"))
     groups = met.groupBy("block.choice", "block.shared").agg(F.collect_list("fingerprint").alias("group"))
     return groups.filter(F.size("group") > 1).select(F.explode(links("group")).alias("link")).select("link.*").distinct()
 

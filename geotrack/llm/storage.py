@@ -16,3 +16,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_output_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal few small rows that stand for much work to all shuffle partitions; Spark would otherwise join them up."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -41,17 +41,28 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        if self.tokenizer.encode("a b\nc", add_special_tokens=False).ids != [
-                i for w in "abc" for i in self.tokenizer.encode(w, add_special_tokens=False).ids]:
+        ids = lambda *words: [i for w in words for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
+        if ids("a b\nc") != ids("a", "b", "c"):
             raise ValueError(f"{path} does not drop white space between words")
+        self.joins_plain_words = ids("Ab.", "Cd,") != ids("ab", ".", "cd", ",")
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """The same ids in more common parts: plain letters in lower case and the mark after them."""
+        stem = word[:-1] if word[-1:] in (",", ".") else word
+        if self.joins_plain_words or not (stem.isascii() and stem.isalpha()):
+            return (word,)
+        return (stem.lower(), word[len(stem):]) if len(stem) < len(word) else (stem.lower(),)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [re.sub("[ \n]+", " ", x or "").strip(" ").split(" ") for x in texts]
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list(set().union(*split) - self.keys())
+        parts = {word: self._parts(word) for word in set().union(*split) - self.keys()}
+        new = list(set().union(*parts.values()) - self.keys())
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
+        for word, some in parts.items():
+            self[word] = b"".join(map(self.__getitem__, some))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
@@ -98,7 +109,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
     before = F.sum("ids").over(W.orderBy("part").rowsBetween(W.unboundedPreceding, -1))
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("ids")).select("part", F.coalesce(before, F.lit(0)).alias("base"))
-    return rows.join(parts, "part").select(
+    return rows.join(F.broadcast(parts), "part").select(  # a row per written file
         "doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), "n_tokens", "tokens")
 
 

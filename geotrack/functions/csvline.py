@@ -25,10 +25,14 @@ def split_fields(line: Column) -> Column:
         f.rlike(r'^".*"$'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
 
 
+def is_finite_decimal(field: Column) -> Column:
+    """A decimal number that a double can hold; ``1e999`` is none."""
+    return field.rlike(DECIMAL) & (F.abs(field.try_cast("double")) < float("inf"))
+
+
 def optional_decimal(field: Column) -> tuple[Column, Column]:
     """(value, ok): empty is NULL and fine; otherwise a finite decimal number."""
-    ok = (field == "") | field.rlike(DECIMAL)
-    return F.when(field != "", field.try_cast("double")), ok
+    return F.when(field != "", field.try_cast("double")), (field == "") | is_finite_decimal(field)
 
 
 def utc_time(field: Column) -> tuple[Column, Column]:

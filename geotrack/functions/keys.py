@@ -78,7 +78,7 @@ def xz2(xmin: Column, ymin: Column, xmax: Column, ymax: Column, resolution: int
     nx1 = (xmax + 180.0) / 360.0
     ny1 = (ymax + 90.0) / 180.0
     size = F.greatest(nx1 - nx0, ny1 - ny0)
-    l1 = F.when(size <= 0, F.lit(g)).otherwise(F.floor(F.log(F.lit(0.5)) / F.log(size)).cast("int"))
+    l1 = F.when(size <= 0, F.lit(g)).otherwise(F.floor(F.log(size) / F.log(F.lit(0.5))).cast("int"))
     w2 = F.pow(F.lit(0.5), l1 + 1)
     fits = (F.floor(nx0 / w2) * w2 + 2 * w2 >= nx1) & (F.floor(ny0 / w2) * w2 + 2 * w2 >= ny1)
     level = F.least(F.lit(g), F.greatest(F.lit(0), F.when(fits, l1 + 1).otherwise(l1)))

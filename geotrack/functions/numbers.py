@@ -34,11 +34,6 @@ def plain_double(c: Column) -> Column:
     return F.when(F.instr(s, "E") == 0, s).otherwise(out)
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Half-up rounding on the decimal value (Spark rounds doubles through decimals)."""
-    return F.round(c, places)
-
-
 def trunc_int(c: Column) -> Column:
     """Integer part toward zero, as an int."""
     return c.cast("long").cast("int")

@@ -149,19 +149,6 @@ def parse_wkt(df: DataFrame, text_col: str, out_col: str = "geom",
     return staged.withColumn(out_col, geom).drop(*temps)
 
 
-def with_box(geom: Column) -> Column:
-    """Rebuild the struct with xmin, ymin, xmax, ymax over all vertices of its parts."""
-    verts = F.flatten(F.flatten(geom["parts"]))
-    xs = F.transform(verts, lambda v: v["x"])
-    ys = F.transform(verts, lambda v: v["y"])
-    return F.struct(
-        geom["kind"].alias("kind"), geom["srid"].alias("srid"), geom["parts"].alias("parts"),
-        geom["error"].alias("error"),
-        F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"),
-    )
-
-
 def part_count(geom: Column) -> Column:
     return F.size(geom["parts"]).cast("int")
 
@@ -183,16 +170,11 @@ def _nested_text(arr: Column) -> Column:
     return F.regexp_replace(text, r"\{([^,{}]+), ([^,{}]+)\}", "$1 $2")
 
 
-def _plain_exponents(text: Column, largest: int = 30) -> Column:
-    """Rewrite numbers printed as ``d.dddE-n`` to plain decimals inside a WKT body.
-
-    Degrees never reach 1E7, so only negative exponents (magnitudes under 0.001)
-    can appear; the rewrite is a digit shift, applied only to texts that hold one.
-    """
-    out = text
-    for n in range(largest, 0, -1):
-        out = F.regexp_replace(out, f"([0-9])\\.([0-9]+)E-{n}(?![0-9])", "0." + "0" * (n - 1) + "$1$2")
-    return F.regexp_replace(out, r"(\.[0-9]*?[1-9])0+(?=[ ,)]|$)", "$1")
+def _plain_exponents(text: Column) -> Column:
+    """Rewrite numbers with an exponent inside a WKT body to plain digits."""
+    items = F.split(text, r"(?<=[ (,])|(?=[ ),])")
+    return F.array_join(F.transform(items, lambda t: F.when(
+        F.contains(t, F.lit("E")), plain_double(t.try_cast("double"))).otherwise(t)), "")
 
 
 def to_wkt(geom: Column) -> Column:
@@ -211,11 +193,6 @@ def to_wkt(geom: Column) -> Column:
     return F.when(kind.isNotNull(), F.concat(kind, F.lit(" "), body))
 
 
-def to_ewkt(geom: Column, srid: int | Column = 4326) -> Column:
-    s = F.lit(srid) if isinstance(srid, int) else srid
-    return F.concat(F.lit("SRID="), s.cast("string"), F.lit(";"), to_wkt(geom))
-
-
 def point_ewkt(x: Column, y: Column, srid: int = 4326) -> Column:
     """``SRID=n;POINT (x y)`` with plain shortest numbers; NULL if a coordinate is."""
     return F.when(

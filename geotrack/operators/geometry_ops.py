@@ -47,10 +47,6 @@ def repair_parts(parts: Column) -> Column:
         lambda r, i: F.when(i == 0, _orient(r, True)).otherwise(_orient(r, False))))
 
 
-def area_of(parts: Column) -> Column:
-    return F.aggregate(F.transform(parts, polygon_area), F.lit(0.0), lambda a, b: a + b)
-
-
 def with_repaired(df: DataFrame, geom_col: str = "geom", out_col: str = "repaired") -> DataFrame:
     """Add ``out_col``: the geometry struct with repaired parts (kind and SRID kept)."""
     g = F.col(geom_col)

@@ -15,7 +15,12 @@ def sort_rows(df: DataFrame, keys: list[Column]) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def add_surrogate_key(df: DataFrame, order: list[Column], partitions: int = 16, name: str = "gid") -> DataFrame:
+def _by_range(df: DataFrame, partitions: int | None, *order: Column | str) -> DataFrame:
+    """Range partitions in ``order``; without a number, Spark sizes them to the data."""
+    return df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+
+
+def add_surrogate_key(df: DataFrame, order: list[Column], partitions: int | None = None, name: str = "gid") -> DataFrame:
     """Number rows 1..n in ``order`` without a single-partition window.
 
     Rows are range-partitioned and sorted on ``order``; within a partition the
@@ -24,7 +29,7 @@ def add_surrogate_key(df: DataFrame, order: list[Column], partitions: int = 16,
     table with one row per partition. The keyed layout is checkpointed to the work
     folder so that sizes and positions come from one evaluation.
     """
-    laid_out = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    laid_out = _by_range(df, partitions, *order).sortWithinPartitions(*order)
     keyed = laid_out.withColumn("_mid", F.monotonically_increasing_id()) \
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
     # range bounds come from sampling seeded per evaluation, so the layout is
@@ -40,7 +45,7 @@ def add_surrogate_key(df: DataFrame, order: list[Column], partitions: int = 16,
             .drop("_mid", "_pid", "_offset"))
 
 
-def sample_every_nth(df: DataFrame, order: list[Column], n: int = 4, partitions: int = 16) -> DataFrame:
+def sample_every_nth(df: DataFrame, order: list[Column], n: int = 4, partitions: int | None = None) -> DataFrame:
     """Rows whose 1-based position in ``order`` is divisible by ``n``."""
     keyed = add_surrogate_key(df, order, partitions, name="_pos")
     return keyed.filter(F.col("_pos") % n == 0).drop("_pos")
@@ -65,7 +70,7 @@ def partition_sizes(df: DataFrame) -> DataFrame:
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def percent_rank_buckets(df: DataFrame, value: str, n: int = 100, partitions: int = 16) -> DataFrame:
+def percent_rank_buckets(df: DataFrame, value: str, n: int = 100, partitions: int | None = None) -> DataFrame:
     """``bucket`` = integer part of percent_rank(value) * n, without a one-task window.
 
     rank = 1 + rows with a smaller value. Counts per distinct value are laid out in
@@ -82,9 +87,9 @@ def percent_rank_buckets(df: DataFrame, value: str, n: int = 100, partitions: in
     return df.join(buckets, on=value, how="left")
 
 
-def running_total(df: DataFrame, order_col: str, value_col: str, partitions: int = 16) -> DataFrame:
+def running_total(df: DataFrame, order_col: str, value_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``_before``: sum of ``value_col`` over rows earlier in ``order_col`` (distinct keys)."""
-    laid_out = (df.repartitionByRange(partitions, order_col).sortWithinPartitions(order_col)
+    laid_out = (_by_range(df, partitions, order_col).sortWithinPartitions(order_col)
                 .withColumn("_p", F.spark_partition_id()))
     schema = T.StructType(list(laid_out.schema.fields) + [T.StructField("_local_before", T.LongType())])
 

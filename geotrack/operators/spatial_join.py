@@ -47,18 +47,14 @@ def _on_edge(e: str, x: str, y: str) -> str:
             f" AND {y} BETWEEN least({e}.y1, {e}.y2) AND greatest({e}.y1, {e}.y2))")
 
 
-ON_EDGE_MARK = 1 << 20
-
-
 def part_contains_sql(p: str, x: str, y: str) -> str:
     """SQL test: is point (x, y) in cell part ``p`` (struct of ``full`` and ``edges``).
 
-    One pass over the edges: an edge the point lies on adds a large mark, a crossed
-    edge adds one; the point is in the part if it met an edge or crossed an odd number.
+    One pass over the edges with two bits: an edge the point lies on sets the higher one, a
+    crossed edge flips the lower one; the point is in the part if either is set at the end.
     """
-    step = f"CASE WHEN {_on_edge('e', x, y)} THEN {ON_EDGE_MARK} WHEN {_crosses('e', x, y)} THEN 1 ELSE 0 END"
-    return (f"({p}.full OR aggregate({p}.edges, 0, (n, e) -> n + {step}, "
-            f"n -> n >= {ON_EDGE_MARK} OR n % 2 = 1))")
+    step = f"CASE WHEN {_on_edge('e', x, y)} THEN n | 2 WHEN {_crosses('e', x, y)} THEN n ^ 1 ELSE n END"
+    return (f"({p}.full OR aggregate({p}.edges, 0, (n, e) -> {step}, n -> n > 0))")
 
 
 def cell_key(x: Column, y: Column, scale: int = DEFAULT_SCALE) -> Column:
@@ -256,13 +252,15 @@ def tag_points(points: DataFrame, index: CellIndex, x: str = "x", y: str = "y",
     return out.select(*[c for c in joined.columns if c != "_hits"], *key_fields)
 
 
-def tag_points_copartitioned(points: DataFrame, index: CellIndex, partitions: int, x: str = "x",
+def tag_points_copartitioned(points: DataFrame, index: CellIndex, partitions: int | None = None, x: str = "x",
                              y: str = "y") -> DataFrame:
     """Inner tagging with both sides hash-partitioned on the cell key into one layout.
 
     Both inputs are repartitioned by the same expression into the same number of
-    partitions, so each spatial partition is joined once, locally.
+    partitions (the session's shuffle partitions by default), so each spatial partition
+    is joined once, locally.
     """
+    partitions = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pts = (points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
            .withColumn("_cell", cell_key(F.col(x), F.col(y), index.scale))
            .repartition(partitions, "_cell"))

@@ -2,8 +2,7 @@
 
 Every step keys on the vehicle and a time chunk (see ``sequences``), so the pings are
 shuffled once; later steps work on per-run summaries, which are far smaller.
-Distances are planar metres in EPSG:3577, as the projected-distance convention of
-the source scripts prescribes, not great-circle metres.
+Distances are planar metres in EPSG:3577, not great-circle metres.
 """
 
 from __future__ import annotations

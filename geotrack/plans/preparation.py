@@ -138,7 +138,7 @@ def _part_rows(spark: SparkSession, data_dir: str, layer: str | None = None) ->
 
 def _piece_columns(piece: Column) -> list[Column]:
     geom = polygon_geom(F.array(piece))
-    return [F.size(F.flatten(F.array(piece))).cast("int").alias("vertex_count"),
+    return [F.size(F.flatten(piece)).cast("int").alias("vertex_count"),
             polygon_area(piece).alias("area"), to_wkt(geom).alias("wkt")]
 
 
@@ -214,10 +214,10 @@ def boundary_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = polys.withColumn("_s", geometry_ops.centroid_sums(F.col("geom.parts"))).groupBy("bdy_type", "bdy_id").agg(
         F.sum("_s.w").alias("w"), F.sum("_s.sx").alias("sx"), F.sum("_s.sy").alias("sy"))
     cents = sums.join(names, on=["bdy_type", "bdy_id"], how="left").select(
-        "bdy_type", "bdy_id", "bdy_name", "state", (F.col("sx") / F.col("w")).alias("x"),
-        (F.col("sy") / F.col("w")).alias("y"))
+        "bdy_type", "bdy_id", "bdy_name", "state", F.try_divide("sx", "w").alias("x"),
+        F.try_divide("sy", "w").alias("y"))
     keyed = cents.withColumn("geohash", geohash(F.col("x"), F.col("y"), 5))
-    ordered = keyed.repartitionByRange(8, "geohash", "bdy_type", "bdy_id").sortWithinPartitions(
+    ordered = keyed.repartitionByRange("geohash", "bdy_type", "bdy_id").sortWithinPartitions(
         "geohash", "bdy_type", "bdy_id")
     path = new_output_path(spark, "boundary_centroids")
     ordered.write.mode("overwrite").parquet(path)
@@ -255,7 +255,10 @@ def prepare_boundary_layer(spark: SparkSession, data_dir: str, max_vertices: int
                                                        *_piece_columns(F.col("piece")))
     keyed = with_geom.withColumn("geohash", geohash((F.col("geom.xmin") + F.col("geom.xmax")) / 2,
                                                     (F.col("geom.ymin") + F.col("geom.ymax")) / 2, 5))
-    ordered = keyed.repartitionByRange(8, "geohash", "bdy_type", "bdy_id").sortWithinPartitions(
+    # range partitioning reads its input twice, so the cut pieces are stored first
+    cut = new_output_path(spark, "prepared-pieces")
+    keyed.write.parquet(cut)
+    ordered = spark.read.parquet(cut).repartitionByRange("geohash", "bdy_type", "bdy_id").sortWithinPartitions(
         "geohash", "bdy_type", "bdy_id", "wkt")
     path = new_output_path(spark, "prepare_boundary_layer")
     write_geoparquet(ordered, path, geom_col="geom")
@@ -368,7 +371,7 @@ def check_primary_key(spark: SparkSession, data_dir: str, key: str = "feature_id
 
 def _features_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     f = read_table(spark, data_dir, "map_features")
-    return parse_wkt(spread(f, 8), "geom_text", "geom")
+    return parse_wkt(f, "geom_text", "geom")
 
 
 def line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def tag_points_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
         "gid", "address_pid", "state", "bdy_type", "bdy_id")
 
 
-def tag_points_partitioned(spark: SparkSession, data_dir: str, partitions: int = 64) -> DataFrame:
+def tag_points_partitioned(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """The same pairs with both sides laid out on one shared hash partitioning of cells."""
     points = address_points_xy(read_table(spark, data_dir, "address_points"), "gid")
     index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers",

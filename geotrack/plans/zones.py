@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from geotrack.plans.common import spread
 from geotrack.session import new_output_path
 from geotrack.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def decoded_zones(zones: DataFrame) -> DataFrame:
     return decode_wkb(spread(zones, 8), "geom_wkb", "geom", order_col="byte_order")
@@ -44,7 +48,10 @@ def export_time_zones(spark: SparkSession, data_dir: str, max_vertices: int = 51
     the pieces are written as Parquet and returned from the written copy.
     """
     zones = read_table(spark, data_dir, "time_zones")
-    if zones.select("gid").limit(1).count() == 0:
+    found = decoded_zones(zones).groupBy("geom.kind", "geom.srid").count().collect()
+    log.info("time zones: columns %s; geometry %s", zones.columns, [tuple(r) for r in found])
+    if not found:
+        log.warning("time zones: skipped, the table is empty")
         return spark.createDataFrame([], "gid bigint, tzid string, vertex_count int, geom_wkb binary")
     d = decoded_zones(zones).filter(F.col("geom.kind").isin("POLYGON", "MULTIPOLYGON"))
     repaired = d.withColumn("_parts", repair_parts(F.col("geom.parts")))

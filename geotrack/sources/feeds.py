@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotrack.functions.csvline import DECIMAL, split_fields, strip_cr
+from geotrack.functions.csvline import is_finite_decimal, split_fields, strip_cr
 
 
 def file_date(file_name: Column) -> Column:
@@ -26,11 +26,6 @@ def select_period(lines: DataFrame, period: str) -> DataFrame:
     return lines.filter(digits.startswith(period)).withColumn("file_date", file_date(F.col("file_name")))
 
 
-def dated_glob(root: str, period: str) -> str:
-    """Glob for folder-per-day feeds (``root/YYYYMMDD/...``) selecting one period."""
-    return f"{root.rstrip('/')}/{period}{'*' * (1 if len(period) < 8 else 0)}/*"
-
-
 def points_from_lines(lines: DataFrame, offset: int = 1) -> DataFrame:
     """Points from CSV text: longitude at field ``offset``, latitude after it, the rest carried.
 
@@ -41,7 +36,7 @@ def points_from_lines(lines: DataFrame, offset: int = 1) -> DataFrame:
     staged = lines.withColumn("_f", fields)
     f = F.col("_f")
     xs, ys = f[offset], f[offset + 1]
-    ok = (F.size(f) >= offset + 2) & xs.rlike(DECIMAL) & ys.rlike(DECIMAL)
+    ok = (F.size(f) >= offset + 2) & is_finite_decimal(xs) & is_finite_decimal(ys)
     carry = F.array_join(F.filter(f, lambda v, i: (i != offset) & (i != offset + 1)), "\t")
     return staged.filter(ok).select("file_name", "line_no", xs.try_cast("double").alias("x"),
                                     ys.try_cast("double").alias("y"), carry.alias("carry"))

@@ -16,6 +16,7 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,17 +26,25 @@ from geotrack.functions.wkb import decode_wkb, encode_wkb
 EPSG_4326_PROJJSON = {"id": {"authority": "EPSG", "code": 4326}, "name": "WGS 84", "type": "GeographicCRS"}
 
 
-def _fs(path: str):
-    return pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system: without a scheme, that of the cluster's default one, as Spark resolves it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return f"file://{full[5:]}" if full.startswith("file:/") and not full.startswith("file://") else full
+
+
+def _fs(uri: str):
+    return pafs.FileSystem.from_uri(uri)
 
 
 def write_geoparquet(df: DataFrame, path: str, geom_col: str = "geom", wkb_col: str = "geometry",
                      geometry_types: list[str] | None = None, crs: dict | None = None) -> list[str]:
     """Write ``df`` (with a geometry struct column) as GeoParquet under a new folder ``path``.
 
-    The DataFrame's partitioning and row order are kept file by file. Returns the
-    published file paths.
+    The DataFrame's partitioning and row order are kept: file names follow the partitions'
+    order. Returns the published file paths.
     """
+    path = _qualified(df.sparkSession, path)
     with_box = (df.withColumn("xmin", F.col(f"{geom_col}.xmin")).withColumn("ymin", F.col(f"{geom_col}.ymin"))
                 .withColumn("xmax", F.col(f"{geom_col}.xmax")).withColumn("ymax", F.col(f"{geom_col}.ymax")))
     encoded = encode_wkb(with_box, geom_col, wkb_col).drop(geom_col)
@@ -47,7 +56,7 @@ def write_geoparquet(df: DataFrame, path: str, geom_col: str = "geom", wkb_col:
     def write_partition(batches):
         filesystem, root = _fs(staging)
         filesystem.create_dir(root, recursive=True)
-        name = f"{root}/part-{uuid.uuid4().hex}.parquet"
+        name = f"{root}/part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.parquet"
         writer = sink = None
         rows = 0
         box = [float("inf"), float("inf"), float("-inf"), float("-inf")]
@@ -88,8 +97,9 @@ def write_geoparquet(df: DataFrame, path: str, geom_col: str = "geom", wkb_col:
     return published
 
 
-def geo_metadata(path: str) -> dict:
+def geo_metadata(spark: SparkSession, path: str) -> dict:
     """The ``geo`` footer of one file of the dataset."""
+    path = _qualified(spark, path)
     filesystem, root = _fs(path)
     info = filesystem.get_file_info(root)
     if info.type == pafs.FileType.Directory:
@@ -109,7 +119,7 @@ def read_geoparquet(spark: SparkSession, path: str, bbox: tuple[float, float, fl
     (xmin, ymin, xmax, ymax, borders included) only rows whose box meets it are
     kept; the filter is on the covering columns, so it reaches the Parquet scan.
     """
-    meta = geo_metadata(path)
+    meta = geo_metadata(spark, path)
     column = meta["primary_column"]
     info = meta["columns"][column]
     df = spark.read.parquet(path)

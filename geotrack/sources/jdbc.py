@@ -72,7 +72,3 @@ def _execute(spark: SparkSession, url: str, statement: str, options: dict[str, s
         conn.createStatement().execute(statement)
     finally:
         conn.close()
-
-
-def null_safe_count(df: DataFrame) -> int:
-    return int(df.agg(F.count(F.lit(1))).first()[0])

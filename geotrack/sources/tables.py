@@ -91,9 +91,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read plain or folder-partitioned Parquet, optionally keeping only some columns."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df

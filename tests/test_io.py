@@ -43,7 +43,7 @@ def test_geoparquet_footer_and_box_filter(spark, tmp_path):
     df = parse_wkt(spark.createDataFrame(rows, "id string, wkt string"), "wkt", "geom").select("id", "geom")
     path = str(tmp_path / "gp")
     write_geoparquet(df, path, "geom")
-    meta = geo_metadata(path)
+    meta = geo_metadata(spark, path)
     assert meta["primary_column"] == "geometry" and meta["columns"]["geometry"]["encoding"] == "WKB"
     assert meta["columns"]["geometry"]["crs"]["id"]["code"] == 4326
     hit, _ = read_geoparquet(spark, path, (0.5, 0.5, 2.0, 2.0))

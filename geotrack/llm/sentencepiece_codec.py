@@ -22,8 +22,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 500_000
-CELLS_AT_ONCE = 1 << 21
+CACHED_WORDS = 300_000
+CELLS_AT_ONCE = 1 << 19
 ROWS_AT_ONCE = 500
 
 
@@ -124,10 +124,13 @@ class PieceCodec(dict):
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; an empty or null text has none."""
         split = [re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + x.replace(" ", SPACE)) if x else [] for x in texts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        self._learn(list(set().union(*split) - self.keys()))
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4") for words in split]
+        new = [word for word in set().union(*split) if word not in self]
+        self._learn(new)
+        out = [np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4") for words in split]
+        if len(self) > CACHED_WORDS:  # those that came first are the common ones
+            for word in new:
+                del self[word]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that gave these ids; bytes that are not UTF-8 become U+FFFD."""

@@ -9,6 +9,7 @@ by delta encoding.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import zlib
 
@@ -28,7 +29,7 @@ ENCODINGS = {
 }
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 500
 
 
@@ -55,20 +56,26 @@ class WordIds(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [re.sub("[ \n]+", " ", x or "").strip(" ").split(" ") for x in texts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        parts = {word: self._parts(word) for word in set().union(*split) - self.keys()}
-        new = list(set().union(*parts.values()) - self.keys())
+        parts = {word: self._parts(word) for word in set().union(*split) if word not in self}
+        new = [part for part in set().union(*parts.values()) if part not in self]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
         for word, some in parts.items():
             self[word] = b"".join(map(self.__getitem__, some))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        out = [b"".join(map(self.__getitem__, words)) for words in split]
+        if len(self) > CACHED_WORDS:  # those that came first are the common ones
+            for word in {*parts, *new}:
+                del self[word]
+        return out
 
 
 @functools.lru_cache(1)
 def _word_ids(path: str) -> WordIds:
-    """One per worker process, so that later tasks find the words of earlier ones."""
+    """One per worker process, so that later tasks find the words of earlier ones.
+
+    Spark runs a task on every core, so the tokenizer gets no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordIds(path)
 
 

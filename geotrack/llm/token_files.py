@@ -12,6 +12,7 @@ import functools
 import os
 import re
 import zlib
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ ENCODINGS = {
 }
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 ROWS_AT_ONCE = 500
 
 
@@ -59,7 +60,7 @@ class WordIds(dict):
         parts = {word: self._parts(word) for word in set().union(*split) if word not in self}
         new = [part for part in set().union(*parts.values()) if part not in self]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+            self[word] = pack(f"<{len(found.ids)}I", *found.ids)
         for word, some in parts.items():
             self[word] = b"".join(map(self.__getitem__, some))
         out = [b"".join(map(self.__getitem__, words)) for words in split]

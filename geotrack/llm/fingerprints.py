@@ -47,9 +47,10 @@ def _sample(term: Column, log_count: Column, sample: int) -> Column:
 
 
 def fingerprint_texts(docs: DataFrame, *keys: str, text: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """``keys`` of each row of ``docs`` and its text's ``samples``, an array of doubles.
+    """``keys`` of each row of ``docs`` and its text's ``samples``, an array of 16-bit numbers.
 
-    Equal texts have equal samples. A text without words, and a null one, has the sample infinity throughout.
+    Each number is a hash of a sample, so different samples agree by chance once in 65,536 times. Equal texts have
+    equal samples. A text without words, and a null one, has the same number throughout.
     Rows that agree in all keys and in the text come back as often as they were given. ``keys`` must be of
     types that can be grouped by.
     """
@@ -60,7 +61,8 @@ def fingerprint_texts(docs: DataFrame, *keys: str, text: str = "text", samples:
     least = [F.min(_sample(F.col("term"), F.col("log_n"), i)).alias(f"s{i}") for i in range(samples)]
     copies = F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, 1).otherwise(0)).alias("copies")
     found = terms.drop("word").groupBy(*[f"key{i}" for i in range(len(keys))], "text_key").agg(copies, *least)
-    values = F.array(*[F.coalesce(f"s{i}", F.lit(math.inf)) for i in range(samples)])
+    short = lambda s: (F.pmod(F.xxhash64(F.coalesce(s, F.lit(math.inf))), F.lit(1 << 16)) - (1 << 15)).cast("short")
+    values = F.array(*[short(f"s{i}") for i in range(samples)])
     found = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
     return found.select(*[F.col(f"key{i}").alias(k) for i, k in enumerate(keys)], values.alias("samples"))
 
@@ -73,4 +75,4 @@ def likeness(a: Column, b: Column) -> Column:
 
 def fingerprint_text(samples: Column) -> Column:
     """Samples as a string of four hex digits each."""
-    return F.array_join(F.transform(samples, lambda x: F.lpad(F.lower(F.hex(F.pmod(F.xxhash64(x), F.lit(1 << 16)))), 4, "0")), "")
+    return F.array_join(F.transform(samples, lambda x: F.lpad(F.lower(F.hex(x.cast("long") + (1 << 15))), 4, "0")), "")

@@ -35,7 +35,7 @@ def points_from_lines(lines: DataFrame, offset: int = 1) -> DataFrame:
     fields = split_fields(strip_cr(F.col("line")))
     staged = lines.withColumn("_f", fields)
     f = F.col("_f")
-    xs, ys = f[offset], f[offset + 1]
+    xs, ys = F.get(f, F.lit(offset)), F.get(f, F.lit(offset + 1))
     ok = (F.size(f) >= offset + 2) & is_finite_decimal(xs) & is_finite_decimal(ys)
     carry = F.array_join(F.filter(f, lambda v, i: (i != offset) & (i != offset + 1)), "\t")
     return staged.filter(ok).select("file_name", "line_no", xs.try_cast("double").alias("x"),

@@ -17,6 +17,7 @@ from geotrack.operators.subdivide import subdivide_polygon, vertex_total
 from geotrack.plans.ingest import load_findings
 from geotrack.plans.preparation import prepare_boundary_layer, subdivide_boundaries
 from geotrack.session import new_output_path
+from geotrack.sources.feeds import points_from_lines
 from geotrack.sources.files import read_bulk_csv, write_bulk_csv, write_csv_report
 from geotrack.sources.geoparquet import write_geoparquet
 
@@ -42,6 +43,12 @@ def test_numbers_beyond_a_double_are_refused(spark):
     assert [r[0] for r in rows] == [False, False, True, True, False]
 
 
+def test_lines_without_a_point_give_no_row(spark):
+    lines = [("f", i, t) for i, t in enumerate(["a,1.5,2,x", "", "a", "a,1", "a,1e999,2", "a,1,b", "a,3,4\r"])]
+    found = points_from_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string")).collect()
+    assert sorted((r.line_no, r.x, r.y, r.carry) for r in found) == [(0, 1.5, 2.0, "a\tx"), (6, 3.0, 4.0, "a")]
+
+
 def test_xz2_keys_tell_places_apart(spark):
     boxes = [(140 + i / 10, -30 - i / 20, 140 + i / 10 + size, -30 - i / 20 + size) for i in range(40) for size in (0.01, 0.5)]
     keys = spark.createDataFrame(boxes, "a double, b double, c double, d double").select(

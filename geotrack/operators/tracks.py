@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geotrack.functions.numbers import plain_double, trunc_int
 from geotrack.functions.projection import project
 from geotrack.functions.wkt import point_ewkt
-from geotrack.operators.sequences import chunked, hour_chunk, sequence
+from geotrack.operators.sequences import CHUNK_SECONDS, chunked, hour_chunk, sequence
 
 VEHICLE = "vehicle_id"
 PING_ORDER = ["time_utc", "longitude", "latitude", "speed", "bearing"]
@@ -80,12 +80,12 @@ def run_summaries(runs: DataFrame) -> DataFrame:
 
     Partial results are taken per hour chunk first (no shuffle, the frame is already
     partitioned that way), so a long run is assembled from a few pre-joined pieces.
-    ``inner_m`` sums the steps inside the run; ``entry_m`` is the step from the
+    A run's feed is that of its first ping. ``inner_m`` sums the steps inside the run; ``entry_m`` is the step from the
     previous run's last ping to this run's first.
     """
     in_run = F.col("prev_is_stopped") == F.col("is_stopped")
     pieces = runs.withColumn("_step", _step("prev")).groupBy(VEHICLE, "segment_id", "_chunk").agg(
-        F.first("src").alias("src"), F.first("is_stopped").alias("is_stopped"),
+        F.min_by("src", "point_id").alias("src"), F.first("is_stopped").alias("is_stopped"),
         F.count(F.lit(1)).alias("point_count"),
         F.min("point_id").alias("min_point_id"), F.max("point_id").alias("max_point_id"),
         F.min("time_utc").alias("min_time_utc"), F.max("time_utc").alias("max_time_utc"),
@@ -98,7 +98,7 @@ def run_summaries(runs: DataFrame) -> DataFrame:
         .alias("text"),
     )
     return pieces.groupBy(VEHICLE, "segment_id").agg(
-        F.first("src").alias("src"), F.first("is_stopped").alias("is_stopped"),
+        F.min_by("src", "min_point_id").alias("src"), F.first("is_stopped").alias("is_stopped"),
         F.sum("point_count").alias("point_count"),
         F.min("min_point_id").alias("min_point_id"), F.max("max_point_id").alias("max_point_id"),
         F.min("min_time_utc").alias("min_time_utc"), F.max("max_time_utc").alias("max_time_utc"),
@@ -134,7 +134,7 @@ def trips_and_stops(pings: DataFrame, threshold: float = STOP_SPEED, max_s: int
     merged = merge_short_stops(summaries, max_s)
     joins_previous = F.col("prev_is_stopped_fixed") == F.col("is_stopped_fixed")
     final = merged.groupBy(VEHICLE, "final_segment").agg(
-        F.first("src").alias("src"), F.first("is_stopped_fixed").alias("is_stopped"),
+        F.min_by("src", "min_point_id").alias("src"), F.first("is_stopped_fixed").alias("is_stopped"),
         F.sum("point_count").alias("point_count"),
         F.min("min_point_id").alias("min_point_id"), F.max("max_point_id").alias("max_point_id"),
         F.min("min_time_utc").alias("min_time_utc"), F.max("max_time_utc").alias("max_time_utc"),
@@ -160,6 +160,23 @@ def trips_and_stops(pings: DataFrame, threshold: float = STOP_SPEED, max_s: int
     )
 
 
+def area_visits(pings: DataFrame, area: str) -> DataFrame:
+    """One row per longest stretch of a vehicle's pings with the same non-null ``area``, numbered from 1.
+
+    ``pings`` must come from ``prepared_pings``. Visits are numbered by their own start times, so a vehicle with
+    many of them is not put in one task either.
+    """
+    placed = pings.withColumn("_area", F.coalesce(F.col(area), F.lit("")))
+    runs = sequence(placed, VEHICLE, PING_ORDER, [], flag="_area").filter(F.col(area).isNotNull())
+    visits = runs.groupBy(VEHICLE, "segment_id").agg(
+        F.first(area).alias(area), F.count("*").alias("point_count"), F.min("time_utc").alias("entry_time_utc"),
+        F.max("time_utc").alias("exit_time_utc"), (F.max("unix_time") - F.min("unix_time")).alias("duration_s"))
+    visits = chunked(visits, VEHICLE, hour_chunk(F.col("entry_time_utc"), 24 * CHUNK_SECONDS))
+    return sequence(visits, VEHICLE, ["segment_id"], [area], number_col="visit_no").select(
+        VEHICLE, F.col("visit_no").cast("long").alias("visit_no"), area, "point_count", "entry_time_utc", "exit_time_utc",
+        "duration_s")
+
+
 def moving_segments(pings: DataFrame, min_speed: float = STOP_SPEED) -> DataFrame:
     """Two-point segments between consecutive kept pings with ``speed >= min_speed``.
 

@@ -9,6 +9,7 @@ from geotrack.operators import reports, tracks
 from geotrack.operators.spatial_join import tag_points
 from geotrack.operators.tracks import PING_COLUMNS, VEHICLE
 from geotrack.plans.common import boundary_index, reusable_path, write_and_read
+from geotrack.plans.tagging import BOUNDARY_EDGES_SQL
 from geotrack.plans.zones import time_zone_index
 from geotrack.functions.projection import AUSTRALIAN_ALBERS
 from geotrack.session import new_output_path
@@ -196,6 +197,17 @@ def trip_od_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("distance_km").alias("distance_km"))
 
 
+def council_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's visits to council areas, numbered in time order.
+
+    A visit is a longest stretch of pings in the same council (the smallest id where areas touch); pings at (0, 0)
+    are left out, pings in no council end a visit.
+    """
+    pings = tracks.prepared_pings(_pings(spark, data_dir)).filter((F.col("longitude") != 0) | (F.col("latitude") != 0))
+    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "layer-council", layer="council")
+    return tracks.area_visits(tag_points(pings, index, x="longitude", y="latitude", how="left", match="first"), "bdy_id")
+
+
 def localise_ping_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pings tagged with their time zone and local wall-clock time and date."""
     pings = _pings(spark, data_dir).dropDuplicates()
@@ -206,7 +218,7 @@ def localise_ping_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("date_local", F.to_date("time_local"))
 
 
-# ---- oracle SQL for DuckDB, written with plain per-vehicle windows ---------------------------
+# ---- reference SQL for DuckDB, written with plain per-vehicle windows ---------------------------
 
 def _albers_sql(lon: str, lat: str) -> tuple[str, str]:
     """EPSG:3577 x and y of a lon/lat pair as SQL text (same closed form as the projection)."""
@@ -385,3 +397,30 @@ SINGLE_TRACK_POINTS_SQL = f"""
 WITH {TRACK_POINTS_SQL.replace("FROM pings WHERE", "FROM pings WHERE vehicle_id = (SELECT vehicle_id FROM pings "
                                    "GROUP BY vehicle_id ORDER BY count(*) DESC, vehicle_id LIMIT 1) AND", 1)}
 """
+
+COUNCIL_VISITS_SQL = f"""
+WITH seq AS (
+  SELECT *, row_number() OVER (ORDER BY vehicle_id, {_ORDER}) AS gid
+  FROM (SELECT DISTINCT * EXCLUDE (src) FROM pings WHERE longitude <> 0 OR latitude <> 0)
+  WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+),
+{BOUNDARY_EDGES_SQL.replace("FROM boundaries WHERE", "FROM boundaries WHERE bdy_type = 'council' AND").replace(
+    "SELECT gid, address_pid, address_type, state AS point_state, longitude AS px, latitude AS py",
+    "SELECT gid, longitude AS px, latitude AS py").replace("FROM address_points", "FROM seq")},
+placed AS (
+  SELECT s.*, c.bdy_id FROM seq s LEFT JOIN (SELECT gid, min(bdy_id) AS bdy_id FROM pairs GROUP BY gid) c ON c.gid = s.gid
+),
+stretches AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY gid)
+            - row_number() OVER (PARTITION BY vehicle_id, bdy_id ORDER BY gid) AS stretch
+  FROM placed
+),
+visits AS (
+  SELECT vehicle_id, bdy_id, min(gid) AS first_gid, count(*) AS point_count, min(time_utc) AS entry_time_utc,
+         max(time_utc) AS exit_time_utc, max(unix_time) - min(unix_time) AS duration_s
+  FROM stretches WHERE bdy_id IS NOT NULL GROUP BY vehicle_id, bdy_id, stretch
+)
+SELECT vehicle_id, row_number() OVER (PARTITION BY vehicle_id ORDER BY first_gid) AS visit_no, bdy_id, point_count,
+       entry_time_utc, exit_time_utc, duration_s
+FROM visits
+"""

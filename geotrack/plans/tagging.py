@@ -69,6 +69,26 @@ def points_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("point_count"), F.sort_array(F.collect_list("gid")).alias("gids"))
 
 
+def boundary_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the addresses of each boundary split over the boundaries of every other layer.
+
+    Points are first counted by the whole set of boundaries that hold them; only these few sets are paired up.
+    """
+    points = address_points_xy(read_table(spark, data_dir, "address_points"), "gid")
+    index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers", attrs=("bdy_name",))
+    sets = tag_points(points, index, match="array").groupBy(
+        F.transform("hits", lambda h: F.struct(h["bdy_type"].alias("type"), h["bdy_id"].alias("id"))).alias("held")).count()
+    # one more partner, null, stands for all points of the boundary
+    partners = F.explode(F.concat(F.filter("held", lambda h: h["type"] != F.col("here.type")), F.array(F.lit(None))))
+    pairs = sets.select("held", "count", F.explode("held").alias("here")).select("here", "count", partners.alias("there"))
+    pairs = pairs.groupBy("here", "there").agg(F.sum("count").alias("shared_count"))
+    totals = pairs.filter("there IS NULL").select("here", F.col("shared_count").alias("from_count"))
+    return pairs.filter("there IS NOT NULL").join(totals, "here").select(
+        F.col("here.type").alias("from_type"), F.col("here.id").alias("from_id"), F.col("there.type").alias("to_type"),
+        F.col("there.id").alias("to_id"), "shared_count", "from_count",
+        (F.col("shared_count") / F.col("from_count")).alias("share"))
+
+
 def pairs_from_lists(lists: DataFrame) -> DataFrame:
     """Flatten ``points_by_boundary`` back to (gid, bdy_type, bdy_id) pairs."""
     return lists.select(F.explode("gids").alias("gid"), "bdy_type", "bdy_id")
@@ -253,3 +273,13 @@ TAG_POINTS_SUBDIVIDED_SQL = f"""
 WITH {BOUNDARY_EDGES_SQL}
 SELECT gid, bdy_id FROM pairs WHERE bdy_type = 'electorate'
 """
+
+BOUNDARY_CONCORDANCE_SQL = f"""
+WITH {BOUNDARY_EDGES_SQL},
+totals AS (SELECT bdy_type, bdy_id, count(*) AS n FROM pairs GROUP BY ALL)
+SELECT a.bdy_type AS from_type, a.bdy_id AS from_id, b.bdy_type AS to_type, b.bdy_id AS to_id, count(*) AS shared_count,
+       any_value(t.n) AS from_count, count(*) / any_value(t.n) AS share
+FROM pairs a JOIN pairs b ON a.gid = b.gid AND a.bdy_type <> b.bdy_type
+JOIN totals t ON t.bdy_type = a.bdy_type AND t.bdy_id = a.bdy_id
+GROUP BY ALL
+"""

@@ -71,6 +71,14 @@ MAP_FEATURES = T.StructType([
     T.StructField("updated_utc", T.TimestampType()),
 ])
 
+SOURCE_SHAPES = T.StructType([
+    T.StructField("shape_id", T.LongType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("srid", T.IntegerType()),
+    T.StructField("geom_text", T.StringType()),
+])
+
 SCHEMAS = {
     "pings": PINGS,
     "ping_lines": PING_LINES,
@@ -78,6 +86,7 @@ SCHEMAS = {
     "boundaries": BOUNDARIES,
     "time_zones": TIME_ZONES,
     "map_features": MAP_FEATURES,
+    "source_shapes": SOURCE_SHAPES,
 }
 
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 CACHED_WORDS = 700_000
 ROWS_AT_ONCE = 500
+WORDS_AT_ONCE = 2000
 
 
 class WordIds(dict):
@@ -46,23 +47,52 @@ class WordIds(dict):
         ids = lambda *words: [i for w in words for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
         if ids("a b\nc") != ids("a", "b", "c"):
             raise ValueError(f"{path} does not drop white space between words")
-        self.joins_plain_words = ids("Ab.", "Cd,") != ids("ab", ".", "cd", ",")
+        self.joins_plain_words = ids("Ab.", "Cd,", "É.") != ids("ab", ".", "cd", ",", "É", ".")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([bool(suffix) and (name or "").endswith(suffix) for name in names])
+        self[""] = b""
 
     def _parts(self, word: str) -> tuple[str, ...]:
-        """The same ids in more common parts: plain letters in lower case and the mark after them."""
+        """The same ids in more common parts: letters, in lower case if they are ASCII, and the mark after them.
+
+        Letters that normalising or lower-casing turns into a letter and an accent stay with their mark.
+        """
         stem = word[:-1] if word[-1:] in (",", ".") else word
-        if self.joins_plain_words or not (stem.isascii() and stem.isalpha()):
+        if self.joins_plain_words or not stem.isalpha():
+            return (word,)
+        if not stem.isascii() and not (is_normalized("NFC", stem) and stem.lower().isalpha()):
             return (word,)
-        return (stem.lower(), word[len(stem):]) if len(stem) < len(word) else (stem.lower(),)
+        plain = stem.lower() if stem.isascii() else stem
+        return (plain, word[len(stem):]) if len(stem) < len(word) else (plain,)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: those of letters many at a time, cut where an id ends a word, the others one by one.
+
+        A word of letters has at least one such id, so as many of them as words means exactly one each.
+        """
+        letters, single = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        for i in range(0, len(letters), WORDS_AT_ONCE):
+            some = letters[i:i + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+            if len(ends) != len(some) or ends[-1] != ids.nbytes:
+                single += some
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, ends.tolist()):
+                self[word], start = data[start:end], end
+        for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            self[word] = pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [re.sub("[ \n]+", " ", x or "").strip(" ").split(" ") for x in texts]
+        split = [(x or "").replace("\n", " ").split(" ") for x in texts]
         parts = {word: self._parts(word) for word in set().union(*split) if word not in self}
         new = [part for part in set().union(*parts.values()) if part not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = pack(f"<{len(found.ids)}I", *found.ids)
+        self._learn(new)
         for word, some in parts.items():
-            self[word] = b"".join(map(self.__getitem__, some))
+            if some != (word,):
+                self[word] = b"".join(map(self.__getitem__, some))
         out = [b"".join(map(self.__getitem__, words)) for words in split]
         if len(self) > CACHED_WORDS:  # those that came first are the common ones
             for word in {*parts, *new}:

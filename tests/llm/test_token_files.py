@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from geotrack.llm.token_files import ids_crc32, read_token_files, write_token_files
 from geotrack.session import new_output_path
 
-WORDS = ["The", "the,", "don't", "É", "é", "42x7", "<|endoftext|>", "ΑΣ", "́a", "#!", "a\tb", "\r", " ", "日本"]
+WORDS = ["The", "the,", "don't", "É", "é", "42x7", "<|endoftext|>", "ΑΣ", "́a", "#!", "a\tb", "\r", " ", "日本", "İ,", "\u0958.", "ǅ,", "été."]
 
 
 @pytest.fixture(scope="module")

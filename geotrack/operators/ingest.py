@@ -18,7 +18,12 @@ def classify_ping_lines(lines: DataFrame) -> DataFrame:
     Blank lines and repeated header lines are dropped before typing.
     """
     text = strip_cr(F.col("line"))
-    kept = lines.withColumn("_text", text).filter((F.trim("_text") != "") & (F.col("_text") != PING_HEADER))
+    return type_ping_lines(lines.filter((F.trim(text) != "") & (text != PING_HEADER)))
+
+
+def type_ping_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`classify_ping_lines`, but blank and header lines stay, as bad ones."""
+    kept = lines.withColumn("_text", strip_cr(F.col("line")))
     kept = kept.withColumn("_f", split_fields(F.col("_text")))
     f = F.col("_f")
     vid = F.trim(f[0])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrack.functions.csvline import is_finite_decimal, split_fields, strip_cr
@@ -40,3 +40,20 @@ def points_from_lines(lines: DataFrame, offset: int = 1) -> DataFrame:
     carry = F.array_join(F.filter(f, lambda v, i: (i != offset) & (i != offset + 1)), "\t")
     return staged.filter(ok).select("file_name", "line_no", xs.try_cast("double").alias("x"),
                                     ys.try_cast("double").alias("y"), carry.alias("carry"))
+
+
+def write_feed_files(lines: DataFrame, path: str) -> None:
+    """The feed's lines as text, in a folder of its own for each ``file_name``."""
+    lines.select("line", "file_name").hint("rebalance", "file_name").write.partitionBy("file_name").option(
+        "lineSep", "\n").text(path)
+
+
+def read_feed_files(spark: SparkSession, path: str, periods: list[str]) -> DataFrame:
+    """``file_name``, ``line`` and ``period`` of the files whose date starts with a period (``2024``, ``20240311``).
+
+    A line comes once for each of its periods. Files are chosen by their name; others are not opened.
+    """
+    digits = F.regexp_extract("file_name", r"feed/([0-9]{8})", 1)
+    files = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    chosen = files.filter(digits.rlike(f"^({'|'.join(periods)})"))
+    return chosen.withColumn("period", F.explode(F.filter(F.array(*map(F.lit, periods)), lambda p: F.startswith(digits, p))))

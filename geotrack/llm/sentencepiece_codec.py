@@ -69,8 +69,8 @@ class PieceCodec(dict):
             total = total * FACTOR + points[:, i] + np.uint64(1)
         return total[0]
 
-    def segment(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words of one length; -1 stands for a character without a piece."""
+    def segment(self, words: list[str]) -> np.ndarray:
+        """Ids of words of one length, a row each; -1 stands for a character without a piece, -2 for no id."""
         n, length, longest = len(words), len(words[0]), self.longest
         points = _code_points(words, length)
         scores = np.full((n, length + 1, longest), -np.inf)  # by end and, from the longest on, piece length
@@ -98,7 +98,7 @@ class PieceCodec(dict):
             chosen = back[rows, ends]
             out[open_, step] = ids[rows, ends, chosen][open_]
             ends = np.where(open_, ends - (longest - chosen), 0)
-        return [row[row != -2] for row in out]
+        return out
 
     def _learn(self, words: list[str]) -> None:
         by_length: dict[int, list[str]] = {}
@@ -107,8 +107,13 @@ class PieceCodec(dict):
         for length, group in by_length.items():
             some = max(1, CELLS_AT_ONCE // (length * self.longest))
             for i in range(0, len(group), some):
-                for word, ids in zip(group[i:i + some], self.segment(group[i:i + some])):
-                    self[word] = (self._with_bytes(word, ids) if (ids == -1).any() else ids).astype("<i4").tobytes()
+                rows = self.segment(group[i:i + some])
+                used = rows != -2
+                data, start = rows[used].astype("<i4").tobytes(), 0
+                ends, unknown = 4 * np.cumsum(used.sum(axis=1)), (rows == -1).any(axis=1)
+                for word, end, spelt in zip(group[i:i + some], ends.tolist(), unknown.tolist()):
+                    ids, start = data[start:end], end
+                    self[word] = self._with_bytes(word, np.frombuffer(ids, "<i4")).astype("<i4").tobytes() if spelt else ids
 
     def _with_bytes(self, word: str, ids: np.ndarray) -> np.ndarray:
         out, at = [], 0

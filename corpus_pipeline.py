@@ -28,9 +28,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share, and documents of which nothing is left."""
-    cleaned = LineIndex.build(docs, min_documents=10).drop_lines(docs)
-    return _with_length(cleaned.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs)
+    """Drop lines that ten or more different texts share; a text of which nothing would be left stays whole.
+
+    Copies of a text count once, or all its lines would go and no copy would reach the next stage, which keeps one.
+    """
+    index = LineIndex.build(docs, min_documents=10, copies_once=True)
+    return _with_length(index.drop_lines(docs, keep_emptied=True), docs)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -65,17 +65,22 @@ class LineIndex:
     shards: int
     min_documents: int
     min_chars: int
+    copies_once: bool = False
 
     @classmethod
-    def build(cls, docs: DataFrame, min_documents: int, min_chars: int = 1, text: str = "text") -> LineIndex:
-        counts = stored(line_keys(docs, text, min_chars).groupBy(*KEY).agg(F.count("*").alias("n")), "line-counts")
+    def build(cls, docs: DataFrame, min_documents: int, min_chars: int = 1, text: str = "text",
+              copies_once: bool = False) -> LineIndex:
+        """The index of ``docs``. With ``copies_once`` equal texts count as one document; it cannot be changed later."""
+        keys = line_keys(docs, text, min_chars)
+        keys = keys.distinct() if copies_once else keys
+        counts = stored(keys.groupBy(*KEY).agg(F.count("*").alias("n")), "line-counts")
         common = counts.filter(F.col("n") >= min_documents)
         shards = common.count() // KEYS_PER_SHARD + 1
         empty = docs.sparkSession.range(shards).select(
             F.col("id").cast("int").alias("shard"), F.lit(None).cast("binary").alias("slots"))
         changes = common.select(*KEY, F.lit(1).alias("change"))
         filters = stored(_change_filters(empty, changes, shards, new=True), "line-filters")
-        return cls(counts, filters, shards, min_documents, min_chars)
+        return cls(counts, filters, shards, min_documents, min_chars, copies_once)
 
     def insert(self, docs: DataFrame, text: str = "text") -> LineIndex:
         """The index with the lines of further documents counted."""
@@ -86,6 +91,8 @@ class LineIndex:
         return self._changed(docs, text, -1)
 
     def _changed(self, docs: DataFrame, text: str, sign: int) -> LineIndex:
+        if self.copies_once:
+            raise ValueError("an index that counts copies once does not know how many there are")
         delta = line_keys(docs, text, self.min_chars).groupBy(*KEY).agg((F.count("*") * sign).alias("change"))
         both = self.counts.withColumn("change", F.lit(0).cast("long")).unionByName(
             delta.withColumn("n", F.lit(0).cast("long")))
@@ -114,17 +121,18 @@ class LineIndex:
         common = self.counts.filter(F.col("n") >= self.min_documents).select(*KEY)
         return asked.join(common, KEY, "left_semi").groupBy("text_key").agg(F.collect_set("key_low").alias("dropped"))
 
-    def drop_lines(self, docs: DataFrame, text: str = "text") -> DataFrame:
+    def drop_lines(self, docs: DataFrame, text: str = "text", keep_emptied: bool = False) -> DataFrame:
         """``docs`` without its common lines, and a ``lines`` struct with ``n_lines`` and ``n_dropped``.
 
         The lines that stay are joined by ``\\n``. A null text counts as one empty line and comes back as an
         empty text. Repeated rows get equal results; other columns pass through, but for one named ``lines``.
+        With ``keep_emptied`` a text of which only white space would be left keeps all its lines.
         """
         common = self.common_lines(docs, text).select(F.col("text_key").alias("_text_key"),
                                                       F.col("dropped").alias("_dropped"))
         rows = docs.select(F.struct("*").alias("_doc"), F.xxhash64(text).alias("_text_key"))
         rows = rows.join(common, "_text_key", "left")
-        rows = rows.withColumn("_cut", _cut_lines(F.col("_doc")[text].cast("binary"), F.col("_dropped")))
+        rows = rows.withColumn("_cut", _cut_lines(F.col("_doc")[text].cast("binary"), F.col("_dropped"), F.lit(keep_emptied)))
         columns = [F.col("_cut.text").cast("string").alias(c) if c == text else F.col("_doc")[c].alias(c)
                    for c in docs.columns if c != "lines"]
         return rows.select(*columns, F.struct("_cut.n_lines", "_cut.n_dropped").alias("lines"))
@@ -152,14 +160,16 @@ def _ask_filter(lines: pa.Table, held: pa.Table) -> pa.Table:
 
 
 @F.pandas_udf(T.StructType().add("text", "binary").add("n_lines", "long").add("n_dropped", "long"))
-def _cut_lines(text: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+def _cut_lines(text: pd.Series, dropped: pd.Series, keep_emptied: pd.Series) -> pd.DataFrame:
     out = []
-    for body, keys in zip(text, dropped):
+    for body, keys, keep in zip(text, dropped, keep_emptied):
         lines = (body or b"").split(b"\n")
         stay = lines
         if keys is not None and len(keys):
             gone = set(np.asarray(keys, np.int64).view(np.uint64).tolist())
             low = [(_key(x, 1) or 0) & (1 << 64) - 1 for x in lines]
             stay = [x for x, k in zip(lines, low) if k not in gone]
+            if keep and not b"".join(stay).strip(SPACES):
+                stay = lines
         out.append((b"\n".join(stay), len(lines), len(lines) - len(stay)))
     return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])

@@ -3,8 +3,8 @@
 Two histograms describe a document: its characters by class (lower case, upper case, other letters,
 digits, symbols, the rest) and how often it uses each of its language's most common words. The same
 histograms summed over all documents of a language are that language's reference. A document whose
-Jensen-Shannon distance to the reference is too large is rejected; documents too short for a stable
-histogram are not judged by distance. Everything is built-in column functions: one pass sums the
+Jensen-Shannon distance to the reference is too large is rejected; chance moves the word use of short
+documents further, so the limit for words falls with the length. Everything is built-in column functions: one pass sums the
 references (a row per language), a second one over the stored measures compares.
 """
 
@@ -27,7 +27,8 @@ CHARACTER_CLASSES = {"lower": r"\p{Ll}+", "upper": r"\p{Lu}+", "letter": r"\p{L}
                      "symbol": r"[#*$%&|<>]+"}
 MIN_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.34
+#: The limit for common words is the first number plus the second over the square root of the word count.
+MAX_WORD_DISTANCE = (0.23, 0.8)
 
 
 def repeated_window_words(words: Column, size: Column) -> Column:
@@ -140,7 +141,7 @@ def language_references(measured: DataFrame, min_words: int = MIN_WORDS) -> dict
 
 def judge_quality(measured: DataFrame, references: dict[str, tuple[list, list]] | None = None,
                   min_words: int = MIN_WORDS, max_character_distance: float = MAX_CHARACTER_DISTANCE,
-                  max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
+                  max_word_distance: tuple[float, float] = MAX_WORD_DISTANCE) -> DataFrame:
     """Add the verdict to the ``quality`` struct of :func:`measure_quality`.
 
     New fields: ``character_distance``, ``word_distance``, ``base_failed`` (fewer than ``min_words`` words,
@@ -158,6 +159,8 @@ def judge_quality(measured: DataFrame, references: dict[str, tuple[list, list]]
                                  .withField("word_distance", distance(q["common_words"], reference(1)))
                                  .withField("base_failed", base_failed))
     near = lambda c, most: F.coalesce(q[c] <= most, F.lit(True))
+    floor, spread = max_word_distance
+    word_limit = floor + spread / F.sqrt(F.greatest(q["n_words"], F.lit(1)))
     return judged.withColumn("quality", q.withField(
         "kept", ~q["base_failed"] & near("character_distance", max_character_distance)
-        & near("word_distance", max_word_distance)))
+        & near("word_distance", word_limit)))

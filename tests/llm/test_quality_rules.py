@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from geotrack.llm.quality_rules import COMMON_WORDS, judge_quality, language_references, measure_quality
 
@@ -63,6 +64,17 @@ def test_clean_documents_stay_and_spoilt_ones_go(verdicts):
     assert len(verdicts) == 15
 
 
+def test_long_documents_must_lie_nearer(spark):
+    sparse = " ".join(f"{w} more{i}" for i, w in enumerate(CLEAN.split()))
+    table = measure_quality(spark.createDataFrame([(0, CLEAN, "en", None, None), (1, sparse, "en", None, None)], SCHEMA))
+    references = language_references(table.filter("doc_id = 0"))
+    same_use = table.filter("doc_id = 1").withColumn("n", F.explode(F.array(F.lit(60), F.lit(600)))).withColumn(
+        "quality", F.col("quality").withField("n_words", F.col("n").cast("long")))
+    found = {r.n: r.quality for r in judge_quality(same_use, references).collect()}
+    assert 0.27 < found[60].word_distance == found[600].word_distance < 0.33
+    assert found[60].kept and not found[600].kept
+
+
 def test_empty_table(spark):
     table = measure_quality(spark.createDataFrame([], SCHEMA))
     assert language_references(table) == {} and judge_quality(table).count() == 0

@@ -1,15 +1,18 @@
-"""SentencePiece encoding and decoding with a Viterbi search in numpy.
+"""SentencePiece encoding and decoding in numpy, with the ids that SentencePiece gives for the same model file.
 
 A text is cut before each run of spaces, because no piece reaches across such a place. New words of equal
-length advance together: the hashes of all their substrings probe the sorted hashes of the pieces, and at
-each position one vectorised maximum over the piece lengths extends the best segmentations and stores the
-back pointers. The result is the segmentation with the highest sum of piece scores, as SentencePiece's
-unigram engine finds it; the scores are those of the model file.
+length advance together; hashes of their substrings probe the sorted hashes of the pieces.
+
+- BPE files: every step joins, in each word, the two neighbours that make the piece with the highest score
+  (the earliest merge), the leftmost of equals, until no neighbours make a piece.
+- Unigram files: at each position one vectorised maximum over the piece lengths extends the best
+  segmentations and stores the back pointers (Viterbi), which gives the highest sum of piece scores.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import re
 
 import numpy as np
@@ -17,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -25,6 +28,8 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CACHED_WORDS = 300_000
 CELLS_AT_ONCE = 1 << 19
 ROWS_AT_ONCE = 500
+FEW_WORDS = 10
+NO_PIECE = np.iinfo(np.int64).max
 
 
 def _code_points(words: list[str], length: int) -> np.ndarray:
@@ -43,6 +48,13 @@ class PieceCodec(dict):
         model = SentencePieceProcessor(model_file=path)
         if model.decode(model.encode(sample := "  Aﬁ  b\t\n ")) != sample:
             raise ValueError(f"{path} does not keep texts as they are")
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+        trained = proto.trainer_spec
+        self.merges = trained.model_type == trained.BPE
+        if not self.merges and trained.model_type != trained.UNIGRAM:
+            raise ValueError(f"{path} is neither a BPE nor a unigram model")
+        if self.merges and any(p.type in (p.USER_DEFINED, p.UNUSED) for p in proto.pieces):
+            raise ValueError(f"{path} has pieces that its merges do not make")
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
@@ -59,6 +71,9 @@ class PieceCodec(dict):
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(plain, np.int32)[order]
         self.scores = np.array([model.get_score(i) for i in plain])[order]
+        self.ranks = np.unique(-self.scores, return_inverse=True)[1].astype(np.int64)
+        self.rank_of = {pieces[i]: rank for i, rank in zip(order.tolist(), self.ranks.tolist())}
+        self.id_of = dict(zip(pieces, plain))
         self.unknown_score = min(model.get_score(i) for i in ids) - UNKNOWN_PENALTY
 
     @staticmethod
@@ -100,14 +115,75 @@ class PieceCodec(dict):
             ends = np.where(open_, ends - (longest - chosen), 0)
         return out
 
+    def merge(self, words: list[str]) -> np.ndarray:
+        """As :meth:`segment`, by merges."""
+        n, length = len(words), len(words[0])
+        points, sums = _code_points(words, length), np.zeros((length + 1, n), np.uint64)
+        for i in range(length):
+            sums[i + 1] = sums[i] * FACTOR + points[:, i] + np.uint64(1)
+        powers = np.cumprod(np.array([1] + [FACTOR] * length, np.uint64))
+        after = np.repeat(np.arange(1, length + 2)[:, None], n, axis=1)  # by start of a part, that of the next; 0 if joined
+        before, keys, bits = after - 2, np.full((length, n), NO_PIECE), length.bit_length()
+
+        def look_up(start: np.ndarray, end: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            hashes = sums[end, row] - sums[start, row] * powers[end - start]
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            return at, self.hashes[at] == hashes
+
+        start, row = np.divmod(np.arange((length - 1) * n), n)
+        end = start + 2
+        while True:
+            at, found = look_up(start, end, row)
+            keys[start, row] = np.where(found, self.ranks[at] << bits | start, NO_PIECE)
+            best = keys.min(axis=0)
+            row = np.flatnonzero(best != NO_PIECE)
+            if not row.size:
+                break
+            start = best[row] & ((1 << bits) - 1)
+            middle = after[start, row]
+            end = after[middle, row]
+            keys[start, row] = keys[middle, row] = NO_PIECE
+            after[start, row], after[middle, row], before[end, row] = end, 0, start
+            left, right = start > 0, end < length
+            start, end, row = (np.concatenate(x) for x in (
+                (before[start[left], row[left]], start[right]), (end[left], after[end[right], row[right]]),
+                (row[left], row[right])))
+        start, row = np.nonzero(after[:length])
+        at, found = look_up(start, after[start, row], row)
+        out = np.full((n, length), -2, np.int32)
+        out[row, start] = np.where(found, self.ids[at], -1)
+        return out
+
+    def merge_few(self, words: list[str]) -> np.ndarray:
+        """As :meth:`merge`, word by word with a heap: for few words, and for long ones, whose cost it keeps near linear."""
+        length, ranks = len(words[0]), self.rank_of
+        out = np.full((len(words), length), -2, np.int32)
+        for row, word in enumerate(words):
+            after, before = list(range(1, length + 2)), list(range(-1, length))
+            heap = [(ranks[word[i:i + 2]], i, i + 2) for i in range(length - 1) if word[i:i + 2] in ranks]
+            heapq.heapify(heap)
+            while heap:
+                _, start, end = heapq.heappop(heap)
+                middle = after[start]
+                if not middle or after[middle] != end:
+                    continue  # one of the two has been joined to another part
+                after[start], after[middle], before[end] = end, 0, start
+                for a, b in ((before[start], end), (start, after[end])):
+                    if a >= 0 and b <= length and (rank := ranks.get(word[a:b])) is not None:
+                        heapq.heappush(heap, (rank, a, b))
+            starts = [i for i in range(length) if after[i]]
+            out[row, starts] = [self.id_of.get(word[i:after[i]], -1) for i in starts]
+        return out
+
     def _learn(self, words: list[str]) -> None:
         by_length: dict[int, list[str]] = {}
         for word in words:
             by_length.setdefault(len(word), []).append(word)
         for length, group in by_length.items():
             some = max(1, CELLS_AT_ONCE // (length * self.longest))
+            merge = self.merge if min(some, len(group)) >= FEW_WORDS else self.merge_few
             for i in range(0, len(group), some):
-                rows = self.segment(group[i:i + some])
+                rows = (merge if self.merges else self.segment)(group[i:i + some])
                 used = rows != -2
                 data, start = rows[used].astype("<i4").tobytes(), 0
                 ends, unknown = 4 * np.cumsum(used.sum(axis=1)), (rows == -1).any(axis=1)

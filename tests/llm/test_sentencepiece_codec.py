@@ -1,4 +1,4 @@
-"""The numpy search against SentencePiece's own unigram engine, and exact round trips."""
+"""The numpy searches against SentencePiece's own engines, and exact round trips."""
 
 from __future__ import annotations
 
@@ -26,6 +26,25 @@ def codec(model_file):
     return PieceCodec(model_file)
 
 
+def random_texts():
+    rng = random.Random(3)
+    letters = "etaoin shrdlu,. ETAÉß\n"
+    return TEXTS + ["".join(rng.choices(letters, k=rng.randrange(1, 120))) for _ in range(400)]
+
+
+def test_equals_the_model(model_file, codec):
+    """Many words of one length are merged together, single and long ones one by one; both ways are met here."""
+    engine = SentencePieceProcessor(model_file=model_file)
+    assert codec.encode(["engineer"])[0].tolist() == [engine.piece_to_id("▁engineer")]
+    texts = random_texts() + [" ".join(random_texts()), "aab" * 2000, " " * 77 + "x", "engineering internationalisation"]
+    for some in (texts, texts[::-1]):
+        fresh = PieceCodec(model_file)
+        for text, ids in zip(some, fresh.encode(some), strict=True):
+            assert ids.tolist() == engine.encode(text), text[:200]
+    words = [w for w in {"▁" + w for t in texts for w in t.split(" ")} if len(w) == 6]
+    assert len(words) > 50 and (codec.merge(words) == codec.merge_few(words)).all()
+
+
 def test_equals_the_unigram_engine(model_file, tmp_path):
     """The engine gets the same pieces and scores, with the model's type set to unigram.
 
@@ -40,9 +59,7 @@ def test_equals_the_unigram_engine(model_file, tmp_path):
     changed = tmp_path / "unigram.model"
     changed.write_bytes(proto.SerializeToString())
     engine, codec = SentencePieceProcessor(model_file=str(changed)), PieceCodec(str(changed))
-    rng = random.Random(3)
-    letters = "etaoin shrdlu,. ETAÉß\n"
-    texts = TEXTS + ["".join(rng.choices(letters, k=rng.randrange(1, 120))) for _ in range(400)]
+    texts = random_texts()
     for text, ids in zip(texts, codec.encode(texts), strict=True):
         assert ids.tolist() == engine.encode(text), text
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotrack.llm.chat_template import format_conversations, read_turns, unescape
+from geotrack.llm.conversation_repair import FAULTS, repair_conversations
 from geotrack.llm.fingerprints import fingerprint_text, fingerprint_texts, likeness
 from geotrack.llm.line_dedup import LineIndex
 from geotrack.llm.mixing import plan_mix
@@ -105,6 +107,41 @@ def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
     return found.select("conv_id", digests("formatted", "loss").alias("d")).select("conv_id", "d.*")
 
 
+def turn_digests(turns: DataFrame) -> DataFrame:
+    """SHA-256 of every conversation's turns, as lines of role, colon and text.
+
+    A conversation's turns pass one task in order and are hashed as they come, so none is held whole.
+    """
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, hashed = None, None
+        for batch in batches:
+            done = []
+            for conversation, said in zip(batch["conversation"], batch["said"]):
+                if hashed is not None and conversation == last:
+                    hashed.update(b"\n")
+                else:
+                    if hashed is not None:
+                        done.append((last, hashed.hexdigest()))
+                    last, hashed = conversation, hashlib.sha256()
+                hashed.update(said.encode())
+            yield pd.DataFrame(done, columns=["conversation", "repaired_sha256"])
+        if hashed is not None:
+            yield pd.DataFrame([(last, hashed.hexdigest())], columns=["conversation", "repaired_sha256"])
+
+    laid = turns.repartition("conversation").sortWithinPartitions("conversation", "block", "line")
+    kind = turns.schema["conversation"].dataType.simpleString()
+    return laid.select("conversation", F.concat("role", F.lit(":"), "text").alias("said")).mapInPandas(
+        digest, f"conversation {kind}, repaired_sha256 string")
+
+
+def repaired_conversation_digests(turns: DataFrame) -> DataFrame:
+    """Faults of every conversation, its cheapest repair and a digest of the repaired turns."""
+    repair = repair_conversations(turns)
+    found = repair.conversations.join(turn_digests(repair.turns), "conversation", "left")
+    return found.select(F.col("conversation").alias("conv_id"), "gaps", *FAULTS, "illegal", "cost", "audit",
+                        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
 def compared_fingerprints(texts: DataFrame) -> DataFrame:
     """Likeness of every document to its edited text and to the next document.
 

@@ -16,6 +16,7 @@ from geotrack.llm.conversation_repair import FAULTS, repair_conversations
 from geotrack.llm.fingerprints import fingerprint_text, fingerprint_texts, likeness
 from geotrack.llm.line_dedup import LineIndex
 from geotrack.llm.mixing import plan_mix
+from geotrack.llm.nearest_vectors import nearest_vectors
 from geotrack.llm.quality_rules import judge_quality, measure_quality
 from geotrack.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from geotrack.llm.simhash import near_duplicate_groups
@@ -90,6 +91,12 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).select("page_id", "judged.*")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, among all, of every embedding whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
 def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
     """Turns and trained text of every conversation as read back from its formatted text, by length and digest."""
     @F.pandas_udf(T.StructType().add("n_turns", "long").add("turns_sha256", "string").add("loss_chars", "long")

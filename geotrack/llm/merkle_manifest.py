@@ -31,14 +31,14 @@ WITH RECURSIVE climb AS (
   FROM (SELECT row, leaf, parent, {start} AS path FROM {leaves})
   UNION ALL
   SELECT row, leaf, parent, path.proof, path.folded, subroot
-  FROM (SELECT c.row, c.leaf, n.parent, {step} AS path, coalesce(c.subroot, n.digest) AS subroot
+  FROM (SELECT c.row, c.leaf, n.parent, {step} AS path, coalesce(c.subroot, n.subroot) AS subroot
         FROM climb c JOIN {nodes} n ON n.node = c.parent)
 )
-SELECT row, leaf, subroot, proof, folded FROM climb WHERE parent IS NULL
+SELECT row, leaf, subroot, lower(hex(proof)) AS proof, folded FROM climb WHERE parent IS NULL
 """
-# appends the siblings to a proof and folds a digest into them
-PASS = """named_struct('proof', concat({proof}, array_join(transform(siblings, s -> concat(s.before, s.after)), '')),
- 'folded', aggregate(siblings, {digest}, (d, s) -> sha2(concat(s.before, d, s.after), 256)))"""
+# appends the siblings to a proof and folds a digest into them; siblings are kept as bytes, which take half the space
+PASS = """named_struct('proof', aggregate(siblings, {proof}, (p, s) -> concat(p, s.before, s.after)),
+ 'folded', aggregate(siblings, {digest}, (d, s) -> sha2(concat(lower(hex(s.before)), d, lower(hex(s.after))), 256)))"""
 
 
 def row_digest(*values: Column) -> Column:
@@ -67,8 +67,8 @@ def _blocks(nodes: DataFrame) -> DataFrame:
 def _node_rows(blocks: DataFrame, height: int) -> DataFrame:
     """One row per node of the blocks: its link to the block's top and the siblings on the way there."""
     siblings = """transform(slice(levels, 1, height), (level, k) -> named_struct(
-        'before', if(shiftright(i, k) % 2 = 1, get(level, shiftright(i, k) - 1), ''),
-        'after', if(shiftright(i, k) % 2 = 0, coalesce(get(level, shiftright(i, k) + 1), ''), '')))"""
+        'before', if(shiftright(i, k) % 2 = 1, unhex(get(level, shiftright(i, k) - 1)), X''),
+        'after', if(shiftright(i, k) % 2 = 0, coalesce(unhex(get(level, shiftright(i, k) + 1)), X''), X'')))"""
     each = F.expr(f"inline(transform(members, (m, i) -> named_struct('at', m.position, 'digest', m.digest, 'row', m.row, "
                   f"'siblings', {siblings})))")
     whole = F.col("size") <= 1 << LEVELS_AT_ONCE  # the block's top is the tree's root
@@ -99,6 +99,21 @@ def _grow(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             return rows, every
 
 
+def _with_top(levels: list[DataFrame], top_levels: list[DataFrame]) -> DataFrame:
+    """Node rows above the leaves' blocks; a group's last ones go on through the first block of the top tree."""
+    first = top_levels[0].select("node", "parent", "siblings", F.col("digest").alias("subroot"))
+    nodes = first
+    for more in top_levels[1:]:
+        nodes = nodes.union(more.select("node", "parent", "siblings", F.lit(None).cast("string")))
+    on = first.select(*[F.col(c).alias(f"top_{c}") for c in first.columns])
+    for level in levels:
+        ends = F.col("top_node").isNotNull()
+        nodes = nodes.union(level.join(on, F.col("parent") == F.col("top_node"), "left").select(
+            "node", F.when(ends, F.col("top_parent")).otherwise(F.col("parent")),
+            F.when(ends, F.concat("siblings", "top_siblings")).otherwise(F.col("siblings")), "top_subroot"))
+    return nodes
+
+
 @contextmanager
 def _unlimited_recursion(spark: SparkSession):
     """Spark stops recursive queries at a number of rows that is meant to catch endless ones; this one always ends."""
@@ -129,15 +144,10 @@ def prove_rows(rows: DataFrame, group: str, order: str, digest: str, presented:
     top = subroots.select(F.lit(TOP_TREE).cast("long").alias("tree"), F.lit(trees.count()).cast("long").alias("size"),
                           F.col("tree").alias("position"), "digest", F.lit(None).cast(leaves.schema["row"].dataType).alias("row"))
     top_levels, roots = _grow(top)
-    nodes = top_levels[0]
-    for more in [*top_levels[1:], *levels[1:]]:
-        nodes = nodes.union(more)
     views = {name: f"manifest_{name}_{uuid.uuid4().hex}" for name in ("leaves", "nodes")}
     levels[0].withColumnRenamed("digest", "leaf").createTempView(views["leaves"])
-    in_group = F.col("node.tree") != TOP_TREE
-    stored(nodes.select("node", "parent", F.when(~in_group & (F.col("node.height") == 0), F.col("digest")).alias("digest"),
-                        "siblings"), "manifest-nodes").createTempView(views["nodes"])
-    query = CLIMB.format(start=PASS.format(proof="''", digest=f"row.`{presented}`"),
+    stored(_with_top(levels[1:], top_levels), "manifest-nodes").createTempView(views["nodes"])
+    query = CLIMB.format(start=PASS.format(proof="X''", digest=f"row.`{presented}`"),
                          step=PASS.format(proof="c.proof", digest="c.folded"), **views)
     with _unlimited_recursion(spark):
         climbed = stored(spark.sql(query), "manifest-proofs")

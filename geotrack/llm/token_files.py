@@ -15,8 +15,8 @@ from struct import pack
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -31,7 +31,7 @@ ENCODINGS = {
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 CACHED_WORDS = 700_000
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 2000
 WORDS_AT_ONCE = 2000
 
 
@@ -85,19 +85,31 @@ class WordIds(dict):
         for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
             self[word] = pack(f"<{len(found.ids)}I", *found.ids)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(x or "").replace("\n", " ").split(" ") for x in texts]
-        parts = {word: self._parts(word) for word in set().union(*split) if word not in self}
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the number of ids of each text; a null text has none.
+
+        Each different word is looked up once, and its ids are then copied to all its places.
+        """
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        # no word holds a space, so one long text brings them all to Python
+        different = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")[0].as_py().split(" ")
+        places = coded.indices.to_numpy()
+        parts = {word: self._parts(word) for word in different if word not in self}
         new = [part for part in set().union(*parts.values()) if part not in self]
         self._learn(new)
         for word, some in parts.items():
             if some != (word,):
                 self[word] = b"".join(map(self.__getitem__, some))
-        out = [b"".join(map(self.__getitem__, words)) for words in split]
+        found = list(map(self.__getitem__, different))
         if len(self) > CACHED_WORDS:  # those that came first are the common ones
             for word in {*parts, *new}:
                 del self[word]
-        return out
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, counts = (np.cumsum(sizes) - sizes)[places], sizes[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, np.diff(ends[words.offsets.to_numpy() - words.offsets[0].as_py()])
 
 
 @functools.lru_cache(1)
@@ -119,15 +131,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered by their text's hash.
     """
     def encode(batches):
-        part, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for i in range(0, len(batch), ROWS_AT_ONCE):
                 rows = batch.slice(i, ROWS_AT_ONCE)
-                ids = [x + end for x in _word_ids(tokenizer_file).encode(rows.column(1).to_pylist())]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
+                ids, counts = _word_ids(tokenizer_file).encode(rows.column(1))
+                ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 ends = np.cumsum(counts)
                 tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
-                                                  pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                                                  pa.array(ids.view(np.int32)))
                 yield pa.record_batch([rows.column(0), pa.array(np.full(len(rows), part), pa.int32()),
                                        pa.array(start + ends - counts), pa.array(counts), tokens],
                                       ["doc_id", "part", "start_in_part", "n_tokens", "tokens"])
@@ -151,7 +163,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), "n_tokens", "tokens")
 
 
-@F.pandas_udf(T.LongType())
-def ids_crc32(tokens: pd.Series) -> pd.Series:
+@F.arrow_udf(T.LongType())
+def ids_crc32(tokens: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of the ids as little-endian unsigned 32-bit numbers."""
-    return tokens.map(lambda ids: zlib.crc32(np.asarray(ids).astype("<u4").tobytes()))
+    data, edges = memoryview(tokens.values.to_numpy().astype("<i4", copy=False)).cast("B"), (tokens.offsets.to_numpy() * 4).tolist()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())

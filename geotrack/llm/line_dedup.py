@@ -111,7 +111,8 @@ class LineIndex:
         total = load.agg(F.sum("rows")).first()[0] or 0
         size = min(ROWS_PER_SLICE, total // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1)
         slices = F.broadcast(load.select("shard", F.ceil(F.col("rows") / size).alias("slices")))
-        lines = line_keys(docs, text, self.min_chars).withColumn("shard", shard).join(slices, "shard", "left").select(
+        lines = line_keys(docs, text, self.min_chars).distinct()  # copies of a text ask once
+        lines = lines.withColumn("shard", shard).join(slices, "shard", "left").select(
             "shard", F.pmod("text_key", F.coalesce("slices", F.lit(1))).alias("slice"), "text_key", *KEY)
         filters = self.filters.join(slices, "shard", "left").select(
             "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("slices", F.lit(1)) - 1)).alias("slice"),

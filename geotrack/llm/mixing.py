@@ -25,6 +25,7 @@ MAX_REPEATS = 3
 ROUNDS = 16
 ROWS_PER_RUN = 1_000_000
 SLOTS_PER_ROW = 4096
+PLACE_BITS = 20
 
 
 def permuted(index: Column, size: Column, *key: Column) -> Column:
@@ -130,12 +131,12 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words:
     return Mix(sources, documents, slots, block_words)
 
 
-def mixed_documents(docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str = "text",
-                    source: str = "source") -> DataFrame:
-    """The mix itself: the pieces of documents that fill the slots, with ``docs``' columns and ``shard``, ``slot``.
+def mixed_blocks(docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The mix itself, in the columns of ``docs``: a row for each block that fills a slot.
 
-    A piece keeps its document's id and other columns; its text runs from its first word to the white space
-    after its last one. A block's pieces share ``slot`` and, in order of ``piece``, make up the block.
+    The id is the block's number in the mix: its shard, shifted left by ``PLACE_BITS``, plus its place there, which is random.
+    The text is that of the documents in the block with all their white space, a line break between two documents. Other
+    columns have the value that the block's documents share, else null.
     """
     pieces = mix.pieces().groupBy("doc_id", "text_key", "source", "start", "source_rank").agg(
         F.collect_list(F.struct("block", "first_word", "n_words")).alias("_pieces"))
@@ -147,11 +148,16 @@ def mixed_documents(docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str
     pieces = pieces.withColumn("_copy", F.row_number().over(W.partitionBy("doc_id", "text_key", "source").orderBy("start")))
     joined = rows.join(pieces, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_text_key") == F.col("text_key"))
                        & F.col("_source").eqNullSafe(F.col("source")) & (rows["_copy"] == pieces["_copy"]))
-    joined = joined.withColumn("_words", F.regexp_extract_all(F.col("_doc")[text], F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)))
+    joined = joined.withColumn("_words", F.regexp_extract_all(F.col("_doc")[text], F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)))
     cut = F.transform("_pieces", lambda p: F.struct(p["block"].alias("block"), F.array_join(
         F.slice("_words", p["first_word"].cast("int"), p["n_words"].cast("int")), "").alias("text")))
     parts = joined.select("_doc", "source_rank", F.col("start").alias("piece"), F.explode(cut).alias("_piece"))
-    filled = parts.withColumn("block", F.col("_piece.block")).join(mix.slots, ["source_rank", "block"])
-    extra = ("shard", "slot", "piece")
-    columns = [F.col("_piece.text").alias(c) if c == text else F.col("_doc")[c].alias(c) for c in docs.columns if c not in extra]
-    return filled.select(*columns, *extra)
+    others = [c for c in docs.columns if c not in (doc_id, text)]
+    shared = [F.when(F.min(F.col("_doc")[c]) == F.max(F.col("_doc")[c]), F.min(F.col("_doc")[c])).alias(f"_{i}") for i, c in enumerate(others)]
+    texts = F.sort_array(F.collect_list(F.struct("piece", "_piece.text")))["text"]
+    blocks = parts.groupBy("source_rank", F.col("_piece.block").alias("block")).agg(F.array_join(texts, "\n").alias("_text"), *shared)
+    order = W.partitionBy("shard").orderBy(F.xxhash64("source_rank", "slot"), "source_rank", "slot")
+    number = F.shiftleft(F.col("shard").cast("long"), PLACE_BITS) + F.row_number().over(order) - 1
+    filled = blocks.join(mix.slots.withColumn("_number", number), ["source_rank", "block"])
+    names = {doc_id: "_number", text: "_text"} | {c: f"_{i}" for i, c in enumerate(others)}
+    return filled.select(*[F.col(names[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])

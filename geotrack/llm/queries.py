@@ -18,7 +18,7 @@ from geotrack.llm.line_dedup import LineIndex
 from geotrack.llm.mixing import plan_mix
 from geotrack.llm.nearest_vectors import nearest_vectors
 from geotrack.llm.quality_rules import judge_quality, measure_quality
-from geotrack.llm.sentencepiece_codec import decode_pieces, encode_pieces
+from geotrack.llm.sentencepiece_codec import encode_and_restore
 from geotrack.llm.simhash import near_duplicate_groups
 from geotrack.llm.storage import stored
 from geotrack.llm.substring_dedup import drop_repeated_passages
@@ -80,9 +80,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document and whether decoding them gives the text back."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    docs = docs.withColumn("pieces", encode_pieces("text", model))
-    restored = decode_pieces("pieces", model) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", restored.alias("restored"))
+    docs = docs.select("doc_id", encode_and_restore("text", model).alias("encoded"))
+    return docs.select("doc_id", F.size("encoded.pieces").cast("long").alias("n_pieces"), "encoded.*")
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from __future__ import annotations
 import functools
 import heapq
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -224,13 +226,40 @@ def load_codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
+def _encoded(codec: PieceCodec, texts: pa.Array) -> Iterator[tuple[list[str | None], list[np.ndarray]]]:
+    for i in range(0, len(texts), ROWS_AT_ONCE):
+        some = texts.slice(i, ROWS_AT_ONCE).to_pylist()
+        yield some, codec.encode(some)
+
+
+def _as_lists(parts: list[np.ndarray], sizes: list[int]) -> pa.ListArray:
+    flat = np.concatenate([np.zeros(0, "<i4"), *parts])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(flat, pa.int32()))
+
+
 def encode_pieces(text: Column, model_file: str) -> Column:
     """Piece ids of a text; an empty array for an empty or null one."""
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        values = texts.tolist()
-        parts = (load_codec(model_file).encode(values[i:i + ROWS_AT_ONCE]) for i in range(0, len(values), ROWS_AT_ONCE))
-        return pd.Series([ids for part in parts for ids in part], dtype=object)
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def encode(texts: pa.Array) -> pa.Array:
+        parts, sizes = [], []
+        for _, found in _encoded(load_codec(model_file), texts):
+            parts.append(np.concatenate(found))
+            sizes += map(len, found)
+        return _as_lists(parts, sizes)
+
+    return encode(text)
+
+
+def encode_and_restore(text: Column, model_file: str) -> Column:
+    """Struct of the ``pieces`` of a text and whether decoding them gives the text back (``restored``)."""
+    @F.arrow_udf(T.StructType().add("pieces", T.ArrayType(T.IntegerType())).add("restored", "boolean"))
+    def encode(texts: pa.Array) -> pa.Array:
+        codec, parts, sizes, restored = load_codec(model_file), [], [], []
+        for some, found in _encoded(codec, texts):
+            parts.append(np.concatenate(found))
+            sizes += map(len, found)
+            restored += [codec.decode(ids) == (x or "") for x, ids in zip(some, found)]
+        return pa.StructArray.from_arrays([_as_lists(parts, sizes), pa.array(restored, pa.bool_())], ["pieces", "restored"])
 
     return encode(text)
 

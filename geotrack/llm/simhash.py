@@ -85,7 +85,9 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
     choices = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("shared"))
                         for i, m in enumerate(_block_masks(max_bits))])
-    met = spread(fingerprints.select("fingerprint"), "fingerprint").distinct().select("fingerprint", F.explode(choices).alias("block"))
+    # dealt by a hash: rows that already lie by fingerprint would stay in the few partitions that Spark joined up
+    different = spread(fingerprints.select("fingerprint").distinct(), F.xxhash64("fingerprint"))
+    met = different.select("fingerprint", F.explode(choices).alias("block"))
     groups = met.groupBy("block.choice", "block.shared").agg(F.collect_list("fingerprint").alias("group"))
     return groups.filter(F.size("group") > 1).select(F.explode(links("group")).alias("link")).select("link.*").distinct()
 

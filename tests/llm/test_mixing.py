@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from geotrack.llm.mixing import mixed_documents, permuted, plan_mix, source_targets
+from geotrack.llm.mixing import mixed_blocks, permuted, plan_mix, source_targets
 
 SCHEMA = "doc_id long, text string, source string, slot string, _doc int"
 
@@ -69,19 +69,26 @@ def test_words_taken(spark, documents):
 
 def test_mixed_text_is_what_was_planned(documents):
     mix = plan_mix(documents, block_words=16)
-    out = mixed_documents(documents, mix)
-    assert out.columns == ["doc_id", "text", "source", "_doc", "shard", "slot", "piece"]
-    planned, found, blocks = Counter(), Counter(), Counter()
+    out = mixed_blocks(documents, mix)
+    assert out.columns == documents.columns
+    planned, found = Counter(), Counter()
     for r in mix.taken().collect():
-        planned[r.doc_id] += r.taken
-    for r in out.collect():
-        found[r.doc_id] += len(r.text.split())
-        blocks[r.source, r.slot] += len(r.text.split())
-        assert all(w.startswith(f"d{r.doc_id}w") for w in r.text.split()) or r.doc_id in (None, 900)
-    assert +planned == +found and max(blocks.values()) == 16
+        planned[r.source] += r.taken
+    rows = out.collect()
+    assert len({r.doc_id for r in rows}) == len(rows)
+    for r in rows:
+        found[r.source] += len(r.text.split())
+        assert len(r.text.split()) <= 16 and r._doc == 1 and r.slot == "x"
+    assert +planned == +found
+
+
+def test_blocks_keep_white_space_and_order(spark):
+    docs = spark.createDataFrame([(1, "  a b\n\n c ", "s", "x", 1), (2, "d\te", "s", "y", 1)], SCHEMA)
+    (row,) = mixed_blocks(docs, plan_mix(docs, block_words=16)).collect()
+    assert row.text in ("  a b\n\n c \nd\te", "d\te\n  a b\n\n c ") and (row.slot, row._doc) == (None, 1)
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     mix = plan_mix(docs)
-    assert mix.taken().count() == 0 and mixed_documents(docs, mix).count() == 0
+    assert mix.taken().count() == 0 and mixed_blocks(docs, mix).count() == 0

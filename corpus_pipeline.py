@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrack.llm.line_dedup import LineIndex
-from geotrack.llm.mixing import mixed_documents, plan_mix
+from geotrack.llm.mixing import mixed_blocks, plan_mix
 from geotrack.llm.quality_rules import judge_quality, measure_quality
 from geotrack.llm.queries import read_table
 from geotrack.llm.sentencepiece_codec import encode_pieces
@@ -42,12 +42,12 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights; a row is a piece of a document in one block of the mix."""
-    return _with_length(mixed_documents(docs, plan_mix(docs, weights=(1, 2, 3))), docs)
+    """Mix the sources to their weights; from here on a row is a block of the mix and its id the block's place there."""
+    return _with_length(mixed_blocks(docs, plan_mix(docs, weights=(1, 2, 3))), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of each text."""
+    """Piece ids of each block of the mix; in order of ``doc_id`` they are the mix."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return docs.select("doc_id", "source", encode_pieces(F.col("text"), model).alias("pieces"))
 

@@ -138,24 +138,23 @@ def mixed_blocks(docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str =
     The text is that of the documents in the block with all their white space, a line break between two documents. Other
     columns have the value that the block's documents share, else null.
     """
-    pieces = mix.pieces().groupBy("doc_id", "text_key", "source", "start", "source_rank").agg(
-        F.collect_list(F.struct("block", "first_word", "n_words")).alias("_pieces"))
-    # rows that are equal in id, text and source are told apart by their number only
-    same = W.partitionBy("_id", "_text_key", "_source").orderBy(F.lit(0))
-    rows = docs.select(F.struct("*").alias("_doc"), F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_text_key"),
-                       F.col(source).alias("_source"))
-    rows = rows.withColumn("_copy", F.row_number().over(same))
-    pieces = pieces.withColumn("_copy", F.row_number().over(W.partitionBy("doc_id", "text_key", "source").orderBy("start")))
-    joined = rows.join(pieces, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_text_key") == F.col("text_key"))
-                       & F.col("_source").eqNullSafe(F.col("source")) & (rows["_copy"] == pieces["_copy"]))
+    # rows that are equal in id, text and source are told apart by their number only; a struct holds nulls as equal values
+    pieces = mix.pieces().groupBy(F.struct("doc_id", "text_key", "source").alias("_same"), "start", "source_rank").agg(
+        F.collect_list(F.struct("block", "first_word", "n_words")).alias("pieces"))
+    pieces = pieces.groupBy("_same").agg(F.sort_array(F.collect_list(F.struct("start", "source_rank", "pieces"))).alias("_copies"))
+    same = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(source).alias("source"))
+    rows = docs.select(F.struct("*").alias("_doc"), same.alias("_same"))
+    copy = F.row_number().over(W.partitionBy("_same").orderBy(F.lit(0)))
+    joined = rows.withColumn("_copy", copy).join(pieces, "_same").select("_doc", F.get("_copies", F.col("_copy") - 1).alias("_at"))
     joined = joined.withColumn("_words", F.regexp_extract_all(F.col("_doc")[text], F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)))
-    cut = F.transform("_pieces", lambda p: F.struct(p["block"].alias("block"), F.array_join(
+    cut = F.transform("_at.pieces", lambda p: F.struct(p["block"].alias("block"), F.array_join(
         F.slice("_words", p["first_word"].cast("int"), p["n_words"].cast("int")), "").alias("text")))
-    parts = joined.select("_doc", "source_rank", F.col("start").alias("piece"), F.explode(cut).alias("_piece"))
+    parts = joined.select("_doc", "_at.source_rank", F.col("_at.start").alias("piece"), F.explode(cut).alias("_piece"))
+    parts = parts.withColumn("block", F.col("_piece.block"))
     others = [c for c in docs.columns if c not in (doc_id, text)]
     shared = [F.when(F.min(F.col("_doc")[c]) == F.max(F.col("_doc")[c]), F.min(F.col("_doc")[c])).alias(f"_{i}") for i, c in enumerate(others)]
     texts = F.sort_array(F.collect_list(F.struct("piece", "_piece.text")))["text"]
-    blocks = parts.groupBy("source_rank", F.col("_piece.block").alias("block")).agg(F.array_join(texts, "\n").alias("_text"), *shared)
+    blocks = parts.groupBy("source_rank", "block").agg(F.array_join(texts, "\n").alias("_text"), *shared)
     order = W.partitionBy("shard").orderBy(F.xxhash64("source_rank", "slot"), "source_rank", "slot")
     number = F.shiftleft(F.col("shard").cast("long"), PLACE_BITS) + F.row_number().over(order) - 1
     filled = blocks.join(mix.slots.withColumn("_number", number), ["source_rank", "block"])

@@ -145,11 +145,13 @@ def mixed_blocks(docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str =
     same = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(source).alias("source"))
     rows = docs.select(F.struct("*").alias("_doc"), same.alias("_same"))
     copy = F.row_number().over(W.partitionBy("_same").orderBy(F.lit(0)))
-    joined = rows.withColumn("_copy", copy).join(pieces, "_same").select("_doc", F.get("_copies", F.col("_copy") - 1).alias("_at"))
+    at = F.get("_copies", F.col("_copy") - 1)
+    joined = rows.withColumn("_copy", copy).join(pieces, "_same").select(
+        "_doc", at["source_rank"].alias("source_rank"), at["start"].alias("piece"), at["pieces"].alias("_pieces"))
     joined = joined.withColumn("_words", F.regexp_extract_all(F.col("_doc")[text], F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)))
-    cut = F.transform("_at.pieces", lambda p: F.struct(p["block"].alias("block"), F.array_join(
+    cut = F.transform("_pieces", lambda p: F.struct(p["block"].alias("block"), F.array_join(
         F.slice("_words", p["first_word"].cast("int"), p["n_words"].cast("int")), "").alias("text")))
-    parts = joined.select("_doc", "_at.source_rank", F.col("_at.start").alias("piece"), F.explode(cut).alias("_piece"))
+    parts = joined.select("_doc", "source_rank", "piece", F.explode(cut).alias("_piece"))
     parts = parts.withColumn("block", F.col("_piece.block"))
     others = [c for c in docs.columns if c not in (doc_id, text)]
     shared = [F.when(F.min(F.col("_doc")[c]) == F.max(F.col("_doc")[c]), F.min(F.col("_doc")[c])).alias(f"_{i}") for i, c in enumerate(others)]

@@ -1,13 +1,13 @@
 """Vehicle movement: sequenced tracks, stop/move runs, short stops, trips and stops.
 
-Every step keys on the vehicle and a time chunk (see ``sequences``), so the pings are
-shuffled once; later steps work on per-run summaries, which are far smaller.
+Every step keys on the vehicle and a time chunk (see ``sequences``). Trips and stops shuffle the
+pings once; later steps work on pieces of runs, which are far fewer.
 Distances are planar metres in EPSG:3577, not great-circle metres.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrack.functions.numbers import plain_double, trunc_int
@@ -75,75 +75,94 @@ def _join_sorted(items: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(items), lambda t: t["text"]), ", ")
 
 
-def run_summaries(runs: DataFrame) -> DataFrame:
-    """One row per (vehicle, run) from ``stop_move_runs`` output.
+def run_pieces(pings: DataFrame, threshold: float = STOP_SPEED) -> DataFrame:
+    """Stretches of stopped or moving pings inside each vehicle's hour, with their track text.
 
-    Partial results are taken per hour chunk first (no shuffle, the frame is already
-    partitioned that way), so a long run is assembled from a few pre-joined pieces.
-    A run's feed is that of its first ping. ``inner_m`` sums the steps inside the run; ``entry_m`` is the step from the
-    previous run's last ping to this run's first.
+    ``pings`` must come from ``prepared_pings``. An hour's pings are already together, so this adds no shuffle; a
+    run that crosses hours is put together from its pieces. ``inner_m`` sums the steps inside the piece.
     """
-    in_run = F.col("prev_is_stopped") == F.col("is_stopped")
-    pieces = runs.withColumn("_step", _step("prev")).groupBy(VEHICLE, "segment_id", "_chunk").agg(
-        F.min_by("src", "point_id").alias("src"), F.first("is_stopped").alias("is_stopped"),
+    local = Window.partitionBy(VEHICLE, "_chunk").orderBy(*PING_ORDER)
+    flagged = pings.withColumn("is_stopped", ~F.coalesce(F.col("speed") > threshold, F.lit(False)))
+    for name in ("is_stopped", "x_m", "y_m"):
+        flagged = flagged.withColumn(f"prev_{name}", F.lag(name).over(local))
+    changed = F.coalesce(F.col("prev_is_stopped") != F.col("is_stopped"), F.lit(False))
+    placed = (flagged.withColumn("_place", F.row_number().over(local)).withColumn("_changed", changed.cast("int"))
+              .withColumn("piece", F.sum("_changed").over(local.rowsBetween(Window.unboundedPreceding, 0))))
+    position = F.struct("longitude", "latitude", "x_m", "y_m")
+    return placed.groupBy(VEHICLE, "_chunk", "piece").agg(
+        F.min_by("src", "_place").alias("src"), F.first("is_stopped").alias("is_stopped"),
         F.count(F.lit(1)).alias("point_count"),
-        F.min("point_id").alias("min_point_id"), F.max("point_id").alias("max_point_id"),
         F.min("time_utc").alias("min_time_utc"), F.max("time_utc").alias("max_time_utc"),
         F.min("unix_time").alias("min_unix_time"), F.max("unix_time").alias("max_unix_time"),
-        F.sum(F.when(in_run, F.col("_step"))).alias("inner_m"),
-        F.max(F.when(~in_run, F.col("_step"))).alias("entry_m"),
-        F.min_by(F.struct("longitude", "latitude"), "point_id").alias("first_pos"),
-        F.max_by(F.struct("longitude", "latitude"), "point_id").alias("last_pos"),
-        _join_sorted(F.collect_list(F.struct(F.col("point_id").alias("k"), _coord_text().alias("text"))))
-        .alias("text"),
-    )
-    return pieces.groupBy(VEHICLE, "segment_id").agg(
-        F.min_by("src", "min_point_id").alias("src"), F.first("is_stopped").alias("is_stopped"),
-        F.sum("point_count").alias("point_count"),
+        F.coalesce(F.sum(F.when(F.col("_changed") == 0, _step("prev"))), F.lit(0.0)).alias("inner_m"),
+        F.min_by(position, "_place").alias("first_pos"), F.max_by(position, "_place").alias("last_pos"),
+        _join_sorted(F.collect_list(F.struct(F.col("_place").alias("k"), _coord_text().alias("text")))).alias("text"),
+    ).withColumnRenamed("_chunk", "hour")
+
+
+def numbered_pieces(pieces: DataFrame) -> DataFrame:
+    """Pieces without their text, with the run each belongs to and the positions of its points in the vehicle's track.
+
+    ``entry_m`` is the step from the vehicle's previous point to the piece's first.
+    """
+    by_day = chunked(pieces.drop("text"), VEHICLE, F.floor(F.col("hour") / 24).cast("long"))
+    numbered = sequence(by_day, VEHICLE, ["hour", "piece"], ["last_pos"], flag="is_stopped", number_col="max_point_id",
+                        weight="point_count")
+    return numbered.withColumn("min_point_id", (F.col("max_point_id") - F.col("point_count") + 1).cast("int")).withColumn(
+        "entry_m", F.hypot(F.col("first_pos.x_m") - F.col("prev_last_pos.x_m"),
+                           F.col("first_pos.y_m") - F.col("prev_last_pos.y_m")))
+
+
+def run_summaries(numbered: DataFrame) -> DataFrame:
+    """One row per vehicle and run from ``numbered_pieces``."""
+    return numbered.groupBy(VEHICLE, "segment_id").agg(
+        F.first("is_stopped").alias("is_stopped"), F.sum("point_count").alias("point_count"),
         F.min("min_point_id").alias("min_point_id"), F.max("max_point_id").alias("max_point_id"),
-        F.min("min_time_utc").alias("min_time_utc"), F.max("max_time_utc").alias("max_time_utc"),
         F.min("min_unix_time").alias("min_unix_time"), F.max("max_unix_time").alias("max_unix_time"),
-        F.coalesce(F.sum("inner_m"), F.lit(0.0)).alias("inner_m"), F.max("entry_m").alias("entry_m"),
-        F.min_by("first_pos", "min_point_id").alias("first_pos"),
-        F.max_by("last_pos", "max_point_id").alias("last_pos"),
-        _join_sorted(F.collect_list(F.struct(F.col("min_point_id").alias("k"), F.col("text")))).alias("text"),
     ).withColumn("duration_s", F.col("max_unix_time") - F.col("min_unix_time"))
 
 
+def _is_short_stop(max_s: int) -> Column:
+    return F.col("is_stopped") & (F.col("segment_id") > 1) & (F.col("duration_s") < max_s)
+
+
 def short_stops(summaries: DataFrame, max_s: int = SHORT_STOP_S) -> DataFrame:
     """Stopped runs other than a vehicle's first that last under ``max_s`` seconds."""
-    return summaries.filter(F.col("is_stopped") & (F.col("segment_id") > 1) & (F.col("duration_s") < max_s))
+    return summaries.filter(_is_short_stop(max_s))
 
 
 def merge_short_stops(summaries: DataFrame, max_s: int = SHORT_STOP_S) -> DataFrame:
     """Relabel short stops as moving, once, and give each run its merged ``final_segment``."""
-    short = F.col("is_stopped") & (F.col("segment_id") > 1) & (F.col("duration_s") < max_s)
-    fixed = summaries.withColumn("is_stopped_fixed", F.col("is_stopped") & ~short)
-    fixed = chunked(fixed, VEHICLE, F.floor(F.col("min_unix_time") / 3600).cast("long"))
+    fixed = summaries.withColumn("is_stopped_fixed", F.col("is_stopped") & ~_is_short_stop(max_s))
+    fixed = chunked(fixed, VEHICLE, F.floor(F.col("min_unix_time") / (24 * CHUNK_SECONDS)).cast("long"))
     return sequence(fixed, VEHICLE, ["segment_id"], [], flag="is_stopped_fixed",
                     number_col="_run_no", segment_col="final_segment")
 
 
-def trips_and_stops(pings: DataFrame, threshold: float = STOP_SPEED, max_s: int = SHORT_STOP_S) -> DataFrame:
+def trips_and_stops(pieces: DataFrame, max_s: int = SHORT_STOP_S) -> DataFrame:
     """Alternating trips and stops per vehicle, short stops merged into trips.
 
-    ``pings`` must come from ``prepared_pings``. Distances sum the steps between
-    consecutive points of a final run; speeds use km * 3600 / seconds.
+    ``pieces`` come from ``run_pieces``, best stored before: they are read several times, but runs are found and merged
+    without the track texts, which join last. Distances sum the steps between consecutive points of a final run;
+    speeds use km * 3600 / seconds. A run's feed is that of its first ping.
     """
-    summaries = run_summaries(stop_move_runs(pings, threshold))
-    merged = merge_short_stops(summaries, max_s)
-    joins_previous = F.col("prev_is_stopped_fixed") == F.col("is_stopped_fixed")
-    final = merged.groupBy(VEHICLE, "final_segment").agg(
+    numbered = numbered_pieces(pieces)
+    merged = merge_short_stops(run_summaries(numbered), max_s).select(
+        VEHICLE, "segment_id", "final_segment", "is_stopped_fixed",
+        (F.col("prev_is_stopped_fixed") == F.col("is_stopped_fixed")).alias("_joins_previous"))
+    continues = (F.col("prev_is_stopped") == F.col("is_stopped")) | F.col("_joins_previous")
+    placed = numbered.join(merged, [VEHICLE, "segment_id"]).join(
+        pieces.select(VEHICLE, "hour", "piece", "text"), [VEHICLE, "hour", "piece"])
+    final = placed.groupBy(VEHICLE, "final_segment").agg(
         F.min_by("src", "min_point_id").alias("src"), F.first("is_stopped_fixed").alias("is_stopped"),
         F.sum("point_count").alias("point_count"),
         F.min("min_point_id").alias("min_point_id"), F.max("max_point_id").alias("max_point_id"),
         F.min("min_time_utc").alias("min_time_utc"), F.max("max_time_utc").alias("max_time_utc"),
         F.min("min_unix_time").alias("_t0"), F.max("max_unix_time").alias("_t1"),
-        (F.sum("inner_m") + F.coalesce(F.sum(F.when(joins_previous, F.col("entry_m"))), F.lit(0.0)))
-        .alias("_metres"),
+        (F.sum("inner_m") + F.coalesce(F.sum(F.when(continues, F.col("entry_m"))), F.lit(0.0))).alias("_metres"),
         F.min_by("first_pos", "min_point_id").alias("first_pos"),
         F.max_by("last_pos", "max_point_id").alias("last_pos"),
-        _join_sorted(F.collect_list(F.struct(F.col("segment_id").alias("k"), F.col("text")))).alias("_text"),
+        _join_sorted(F.collect_list(F.struct(F.col("min_point_id").alias("k"), F.col("text")))).alias("_text"),
     )
     duration = (F.col("_t1") - F.col("_t0")).cast("long")
     km = F.col("_metres") / 1000.0

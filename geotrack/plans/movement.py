@@ -92,10 +92,18 @@ def stop_move_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(out, spark, "stop_move_runs")
 
 
+def _run_pieces(spark: SparkSession, pings: DataFrame) -> DataFrame:
+    """Hourly pieces of stop and move runs, stored once per ping table: the only pass over the pings."""
+    path, done = reusable_path(spark, pings, "run-pieces")
+    if not done:
+        tracks.run_pieces(tracks.prepared_pings(pings)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def short_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stopped runs after a vehicle's first run that last under 600 seconds."""
-    runs = tracks.stop_move_runs(tracks.prepared_pings(_pings(spark, data_dir)))
-    return tracks.short_stops(tracks.run_summaries(runs)).select(
+    pieces = _run_pieces(spark, _pings(spark, data_dir))
+    return tracks.short_stops(tracks.run_summaries(tracks.numbered_pieces(pieces))).select(
         VEHICLE, "segment_id", "point_count", "min_point_id", "max_point_id",
         "min_unix_time", "max_unix_time", "duration_s")
 
@@ -114,7 +122,7 @@ def trips_and_stops_table(spark: SparkSession, data_dir: str) -> DataFrame:
     pings = _pings(spark, data_dir)
     path, done = reusable_path(spark, pings, "trips-and-stops")
     if not done:
-        tracks.trips_and_stops(tracks.prepared_pings(pings)).write.mode("overwrite").parquet(path)
+        tracks.trips_and_stops(_run_pieces(spark, pings)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

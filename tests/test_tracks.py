@@ -44,7 +44,8 @@ def test_chunked_sequence_equals_plain_window(spark):
 
 
 def runs_of(spark, rows):
-    return tracks.trips_and_stops(tracks.prepared_pings(pings_frame(spark, rows))).orderBy("segment_id").collect()
+    pieces = tracks.run_pieces(tracks.prepared_pings(pings_frame(spark, rows)))
+    return tracks.trips_and_stops(pieces).orderBy("segment_id").collect()
 
 
 def test_single_ping_is_a_point(spark):
@@ -81,7 +82,22 @@ def test_tied_times_are_ordered_by_position(spark):
     assert seq[0].longitude < seq[1].longitude and seq[1].prev_time_gap_s == 0
 
 
-def test_one_shuffle_of_pings(spark):
-    df = tracks.prepared_pings(pings_frame(spark, [("v", s, 20.0) for s in range(0, 600, 30)]))
-    plan = tracks.trips_and_stops(df)._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan
+def test_run_over_several_hours_is_one_trip(spark):
+    out = runs_of(spark, [("v", s, 30.0) for s in range(0, 3 * 86400, 1800)])
+    assert [(r.segment_id, r.point_count, r.min_point_id, r.max_point_id) for r in out] == [(1, 144, 1, 144)]
+    step = runs_of(spark, [("v", 0, 30.0), ("v", 30, 30.0)])[0].distance_km
+    assert out[0].distance_km == pytest.approx(143 * step, rel=1e-3)
+    assert out[0].ewkt_geom.count(",") == 143
+
+
+def test_pings_are_read_and_shuffled_once(spark, tmp_path):
+    path = str(tmp_path / "pings")
+    pings_frame(spark, [("v", s, 20.0) for s in range(0, 600, 30)]).write.parquet(path)
+    pieces = tracks.run_pieces(tracks.prepared_pings(spark.read.parquet(path)))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = pieces._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("Exchange ") == 1 and plan.count("FileScan") == 1

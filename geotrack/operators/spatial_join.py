@@ -25,8 +25,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotrack.session import work_dir
+
 DEFAULT_SCALE = 16
 BROADCAST_LIMIT_BYTES = 512 * 1024 * 1024
+SPLIT_LEVELS = 6  # how often a busy cell may be quartered in a shared layout
 _OFFSET = 1 << 30
 
 _O = "(({e}.x2 - {e}.x1) * ({y} - {e}.y1) - ({e}.y2 - {e}.y1) * ({x} - {e}.x1))"
@@ -252,21 +255,84 @@ def tag_points(points: DataFrame, index: CellIndex, x: str = "x", y: str = "y",
     return out.select(*[c for c in joined.columns if c != "_hits"], *key_fields)
 
 
+def busy_cells(points: DataFrame, scale: int, max_rows: int, x: str = "x", y: str = "y") -> DataFrame:
+    """Cells with more than ``max_rows`` points: grid cells (level 0) and their quarters, over ``SPLIT_LEVELS`` levels.
+
+    Each level has fewer than points / ``max_rows`` such cells. ``_cell`` is the grid cell that holds the ``area``.
+    """
+    levels = [cell_key(F.col(x), F.col(y), scale << k).alias(f"_k{k}") for k in range(SPLIT_LEVELS)]
+    finest = points.select(*levels).groupBy(*[f"_k{k}" for k in range(SPLIT_LEVELS)]).count()
+    areas = F.explode(F.array(*[_area(k, F.col(f"_k{k}")) for k in range(SPLIT_LEVELS)]))
+    return finest.select(F.col("_k0").alias("_cell"), areas.alias("area"), "count").groupBy("_cell", "area").agg(
+        F.sum("count").alias("point_count")).filter(F.col("point_count") > max_rows)
+
+
+def _area(level: Column | int, cell: Column) -> Column:
+    return F.struct((F.lit(level) if isinstance(level, int) else level).alias("level"), cell.alias("cell"))
+
+
+def _quarters(area: Column) -> Column:
+    """The four areas of the next level: a cell's numbers double, and each may rise by one."""
+    first = area["cell"] - F.lit((_OFFSET << 32) + _OFFSET) + area["cell"]
+    return F.array(*[_area(area["level"] + 1, first + F.lit((i << 32) + j)) for i in (0, 1) for j in (0, 1)])
+
+
+def _edges_of_area(cands: Column, area: Column, scale: int) -> Column:
+    """Candidates with only the edges that a point of the area can lie on or a rightward ray from it can cross."""
+    size = F.lit(1.0 / scale) / F.pow(F.lit(2.0), area["level"])
+    x0 = (F.shiftright(area["cell"], 32) - _OFFSET) * size
+    y0 = (area["cell"].bitwiseAND(F.lit((1 << 32) - 1)) - _OFFSET) * size
+
+    def reached(e: Column) -> Column:
+        return ((F.greatest(e["x1"], e["x2"]) >= x0) & (F.greatest(e["y1"], e["y2"]) >= y0)
+                & (F.least(e["y1"], e["y2"]) <= y0 + size))
+
+    return F.transform(cands, lambda c: c.withField("parts", F.transform(
+        c["parts"], lambda part: part.withField("edges", F.filter(part["edges"], reached)))))
+
+
+def shared_layout(points: DataFrame, index: CellIndex, partitions: int, x: str = "x",
+                  y: str = "y") -> tuple[DataFrame, DataFrame]:
+    """Points and cell table, each hash-partitioned by ``_area``: cells of differing sizes, smaller where points are dense.
+
+    A cell is quartered while it holds over a quarter of a partition's even share of the points, so a busy city spreads
+    over many partitions. At most ``4 * partitions`` cells a level are that busy, which bounds the table sent to every task.
+    """
+    pts = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    max_rows = max(1, pts.count() // (4 * partitions))
+    work_dir(points.sparkSession)
+    busy = busy_cells(pts, index.scale, max_rows, x, y).checkpoint(eager=True)
+
+    by_cell = busy.groupBy("_cell").agg(F.collect_list("area").alias("_busy"))
+    keys = [cell_key(F.col(x), F.col(y), index.scale << k) for k in range(SPLIT_LEVELS + 1)]
+    level = F.lit(0)
+    for k in range(SPLIT_LEVELS):  # the busy cells around a point lie inside each other, so their number is its level
+        level = level + F.coalesce(F.array_contains("_busy", _area(k, keys[k])), F.lit(False)).cast("int")
+    pts = (pts.withColumn("_cell", keys[0]).join(F.broadcast(by_cell), "_cell", "left").withColumn("_level", level)
+           .withColumn("_area", _area(F.col("_level"), F.element_at(F.array(*keys), F.col("_level") + 1)))
+           .drop("_cell", "_busy", "_level"))
+
+    quarters = busy.select("_cell", F.explode(_quarters(F.col("area"))).alias("area")).join(
+        busy.select("area"), "area", "left_anti")
+    by_cell = quarters.groupBy("_cell").agg(F.collect_list("area").alias("_areas"))
+    whole = F.array(_area(0, F.col("_cell")))
+    cells = index.cells.join(F.broadcast(by_cell), "_cell", "left").select(
+        "cands", F.explode(F.coalesce("_areas", whole)).alias("_area"))
+    cells = cells.withColumn("cands", F.when(F.col("_area.level") == 0, F.col("cands")).otherwise(
+        _edges_of_area(F.col("cands"), F.col("_area"), index.scale)))
+    return pts.repartition(partitions, "_area"), cells.repartition(partitions, "_area")
+
+
 def tag_points_copartitioned(points: DataFrame, index: CellIndex, partitions: int | None = None, x: str = "x",
                              y: str = "y") -> DataFrame:
-    """Inner tagging with both sides hash-partitioned on the cell key into one layout.
+    """Inner tagging with both sides in one ``shared_layout``, so each spatial partition is joined once, locally.
 
-    Both inputs are repartitioned by the same expression into the same number of
-    partitions (the session's shuffle partitions by default), so each spatial partition
-    is joined once, locally.
+    There are as many partitions as the session's shuffle partitions by default.
     """
     partitions = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pts = (points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-           .withColumn("_cell", cell_key(F.col(x), F.col(y), index.scale))
-           .repartition(partitions, "_cell"))
-    cells = index.cells.repartition(partitions, "_cell")
-    joined = pts.join(cells.hint("shuffle_hash"), on="_cell", how="inner")
-    joined = joined.withColumn("_hits", _hits(f"`{x}`", f"`{y}`")).drop("cands", "_cell")
+    pts, cells = shared_layout(points, index, partitions, x, y)
+    joined = pts.join(cells.hint("shuffle_hash"), on="_area", how="inner")
+    joined = joined.withColumn("_hits", _hits(f"`{x}`", f"`{y}`")).drop("cands", "_area")
     out = joined.select("*", F.explode("_hits").alias("_hit"))
     return out.select(*[c for c in joined.columns if c != "_hits"],
                       *[F.col("_hit")[k].alias(k) for k in index.key_cols])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import hashlib
-
 from geotrack.functions.wkt import parse_wkt
 from geotrack.operators.spatial_join import DEFAULT_SCALE, CellIndex, index_polygons, measure_index, polygon_parts
 from geotrack.session import new_output_path, work_dir
@@ -40,10 +43,47 @@ def _source_identity(spark: SparkSession, df: DataFrame) -> str | None:
     return "\n".join(parts)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+@functools.cache
+def _code_version() -> str:
+    """Digest of the library's source files."""
+    digest = hashlib.sha1()
+    for path in sorted(Path(__file__).parents[1].rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def stored_once(spark: SparkSession, source: DataFrame, name: str, build: Callable[[str], object], params: str = "") -> str:
+    """Folder of a result that ``build(folder)`` writes, made once for each state of ``source``, ``params`` and this code.
+
+    Every build writes to a fresh folder. A small text file, put in place by one rename when the build is complete, names
+    the folder to read: two jobs that build at once never mix their files, and a build cut short is never read.
+    """
+    identity = _source_identity(spark, source)
+    folder = new_output_path(spark, name)
+    if identity is None:
+        build(folder)
+        return folder
+    key = hashlib.sha1(f"{identity}|{name}|{params}|{_code_version()}".encode()).hexdigest()[:20]
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    pointer = hadoop.Path(f"{work_dir(spark)}/derived/{name}-{key}")
+    fs = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(pointer):
+        build(folder)
+        written = hadoop.Path(f"{folder}.folder")
+        out = fs.create(written)
+        out.write(bytearray(folder.encode()))
+        out.close()
+        fs.mkdirs(pointer.getParent())
+        fs.rename(written, pointer)
+    return spark.read.text(pointer.toString()).first()["value"]
+
+
+def stored_index(spark: SparkSession, source: DataFrame, name: str, keys: list[str], parts: Callable[[], DataFrame],
+                 scale: int = DEFAULT_SCALE) -> CellIndex:
+    """Cell index over the polygon ``parts`` taken from ``source``, stored once."""
+    folder = stored_once(spark, source, f"index-{name}", lambda path: index_polygons(parts(), keys, scale, path),
+                         f"{keys}|{scale}")
+    return measure_index(spark.read.parquet(f"{folder}/cells"), keys, scale)
 
 
 def boundary_index(spark: SparkSession, boundaries: DataFrame, name: str,
@@ -53,42 +93,19 @@ def boundary_index(spark: SparkSession, boundaries: DataFrame, name: str,
 
     ``attrs`` are per-id attributes (the smallest ``bdy_name``/``state`` of the id),
     so they never split one id into several candidates. Boundary layers change
-    rarely, so the index is kept in the work folder under a key made of the source
-    files' paths, sizes and modification times plus the parameters; a later job on
-    the same files reads it instead of parsing the polygons again.
+    rarely, so a later job on the same files reads the stored index instead of parsing
+    the polygons again.
     """
-    source = _source_identity(spark, boundaries)
-    stage = None
-    if source is not None:
-        key = hashlib.sha1(f"{source}|{name}|{attrs}|{layer}|{scale}".encode()).hexdigest()[:20]
-        stage = f"{work_dir(spark)}/boundary-index/{key}"
-        if path_exists(spark, f"{stage}/cells/_SUCCESS"):
-            keys = ["bdy_type", "bdy_id", *attrs]
-            return measure_index(spark.read.parquet(f"{stage}/cells"), keys, scale)
-    if layer is not None:
-        boundaries = boundaries.filter(F.col("bdy_type") == layer)
     keys = ["bdy_type", "bdy_id"]
-    parsed = parsed_boundaries(boundaries.select(*keys, "srid", "wkt_geom"))
-    parts = polygon_parts(parsed.select(*keys, "geom"))
-    if attrs:
-        names = boundaries.groupBy(*keys).agg(*[F.min(a).alias(a) for a in attrs])
-        parts = parts.join(F.broadcast(names), on=keys, how="left")
-    return index_polygons(parts, [*keys, *attrs], scale,
-                          stage_path=stage or new_output_path(spark, f"index-{name}"))
-
 
-def reusable_path(spark: SparkSession, source: DataFrame, name: str, params: str = "") -> tuple[str, bool]:
-    """A work-folder path for a result derived from ``source`` and whether it is complete.
+    def parts() -> DataFrame:
+        rows = boundaries if layer is None else boundaries.filter(F.col("bdy_type") == layer)
+        found = polygon_parts(parsed_boundaries(rows.select(*keys, "srid", "wkt_geom")).select(*keys, "geom"))
+        if not attrs:
+            return found
+        return found.join(rows.groupBy(*keys).agg(*[F.min(a).alias(a) for a in attrs]), on=keys, how="left")
 
-    The key is the source files' paths, sizes and modification times plus ``params``,
-    so a changed input never reuses an old result.
-    """
-    identity = _source_identity(spark, source)
-    if identity is None:
-        return new_output_path(spark, name), False
-    key = hashlib.sha1(f"{identity}|{name}|{params}".encode()).hexdigest()[:20]
-    path = f"{work_dir(spark)}/derived/{name}-{key}"
-    return path, path_exists(spark, f"{path}/_SUCCESS")
+    return stored_index(spark, boundaries, name, [*keys, *attrs], parts, scale)
 
 
 def address_points_xy(points: DataFrame, *cols: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrack.operators import reports, tracks
+from geotrack.operators.ingest import classify_ping_lines, good_lines, quarantined
 from geotrack.operators.spatial_join import tag_points
 from geotrack.operators.tracks import PING_COLUMNS, VEHICLE
-from geotrack.plans.common import boundary_index, reusable_path, write_and_read
+from geotrack.plans.common import boundary_index, stored_once, write_and_read
 from geotrack.plans.tagging import BOUNDARY_EDGES_SQL
 from geotrack.plans.zones import time_zone_index
 from geotrack.functions.projection import AUSTRALIAN_ALBERS
@@ -94,10 +95,8 @@ def stop_move_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_pieces(spark: SparkSession, pings: DataFrame) -> DataFrame:
     """Hourly pieces of stop and move runs, stored once per ping table: the only pass over the pings."""
-    path, done = reusable_path(spark, pings, "run-pieces")
-    if not done:
-        tracks.run_pieces(tracks.prepared_pings(pings)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(stored_once(
+        spark, pings, "run-pieces", tracks.run_pieces(tracks.prepared_pings(pings)).write.parquet))
 
 
 def short_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +119,8 @@ def trips_and_stops_table(spark: SparkSession, data_dir: str) -> DataFrame:
     files change.
     """
     pings = _pings(spark, data_dir)
-    path, done = reusable_path(spark, pings, "trips-and-stops")
-    if not done:
-        tracks.trips_and_stops(_run_pieces(spark, pings)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(stored_once(
+        spark, pings, "trips-and-stops", lambda path: tracks.trips_and_stops(_run_pieces(spark, pings)).write.parquet(path)))
 
 
 def trips_and_stops(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
@@ -216,13 +213,46 @@ def council_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.area_visits(tag_points(pings, index, x="longitude", y="latitude", how="left", match="first"), "bdy_id")
 
 
+def vehicle_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip of every vehicle in the raw feed, with local times and localities of both ends.
+
+    Bad feed lines are written aside with their reason. A trip's end in no time zone or locality has NULL there. Trips
+    and stops alternate, so a trip's number follows from its place among both.
+    """
+    lines = read_table(spark, data_dir, "ping_lines")
+
+    def build(folder: str) -> None:
+        classify_ping_lines(lines).write.parquet(f"{folder}/lines")
+        classified = spark.read.parquet(f"{folder}/lines")
+        quarantined(classified).write.parquet(f"{folder}/quarantine")
+        pings = good_lines(classified).withColumn("unix_time", F.unix_seconds("time_utc")).withColumn(
+            "src", F.lit(None).cast("string"))
+        tracks.run_pieces(tracks.prepared_pings(pings)).write.parquet(f"{folder}/pieces")
+
+    pieces = spark.read.parquet(f"{stored_once(spark, lines, 'logbook', build)}/pieces")
+    trips = tracks.trips_and_stops(pieces).filter(~F.col("is_stopped")).drop("ewkt_geom")
+    zones = time_zone_index(spark, read_table(spark, data_dir, "time_zones"))
+    localities = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "layer-locality", layer="locality")
+    for end, time in (("start", "min_time_utc"), ("end", "max_time_utc")):
+        place = {"x": f"{end}_x", "y": f"{end}_y", "how": "left", "match": "first"}
+        trips = tag_points(trips, zones, **place).withColumn(f"{end}_local", _local_time(time)).drop("gid", "tzid")
+        trips = tag_points(trips, localities, **place).withColumnRenamed("bdy_id", f"{end}_locality").drop("bdy_type")
+    return trips.select(VEHICLE, F.floor((F.col("segment_id") + 1) / 2).cast("long").alias("trip_no"), "start_local",
+                        "end_local", "start_locality", "end_locality", "distance_km", "duration_s")
+
+
+def _local_time(time: str) -> Column:
+    """Wall-clock time in the zone ``tzid``, NULL without a zone."""
+    local = F.convert_timezone(F.lit("UTC"), F.col("tzid"), F.col(time).cast("timestamp_ntz"))
+    return F.when(F.col("tzid").isNotNull(), local)
+
+
 def localise_ping_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pings tagged with their time zone and local wall-clock time and date."""
     pings = _pings(spark, data_dir).dropDuplicates()
     index = time_zone_index(spark, read_table(spark, data_dir, "time_zones"))
     tagged = tag_points(pings, index, x="longitude", y="latitude", how="left", match="first")
-    local = F.convert_timezone(F.lit("UTC"), F.col("tzid"), F.col("time_utc").cast("timestamp_ntz"))
-    return tagged.select(*PING_COLUMNS, "tzid", F.when(F.col("tzid").isNotNull(), local).alias("time_local")) \
+    return tagged.select(*PING_COLUMNS, "tzid", _local_time("time_utc").alias("time_local")) \
         .withColumn("date_local", F.to_date("time_local"))
 
 

@@ -14,7 +14,7 @@ from geotrack.operators import geometry_ops, layout
 from geotrack.operators.spatial_join import DEFAULT_SCALE, index_polygons, measure_index, tag_points
 from geotrack.operators.subdivide import subdivide
 from geotrack.plans import tagging as tagging_sql
-from geotrack.plans.common import address_points_xy, path_exists, parsed_boundaries, reusable_path, spread
+from geotrack.plans.common import address_points_xy, parsed_boundaries, spread, stored_once
 from geotrack.session import new_output_path
 from geotrack.sources.geoparquet import read_geoparquet, write_geoparquet
 from geotrack.sources.tables import read_table
@@ -283,8 +283,8 @@ def subdivided_index(spark: SparkSession, data_dir: str, layer: str, limits: lis
     Pieces and index are staged once per boundary table and parameter set.
     """
     b = _boundaries(spark, data_dir)
-    base, _ = reusable_path(spark, b, f"subdivided-{layer}", ",".join(map(str, limits)))
-    if not path_exists(spark, f"{base}/index/cells/_SUCCESS"):
+
+    def build(base: str) -> None:
         parsed = parsed_boundaries(b.filter(F.col("bdy_type") == layer))
         polys = F.when(F.col("geom.kind").isin("POLYGON", "MULTIPOLYGON"), F.col("geom.parts"))
         parsed.select("bdy_id", F.explode(polys).alias("rings")).write.mode("overwrite").parquet(f"{base}/parts")
@@ -297,6 +297,8 @@ def subdivided_index(spark: SparkSession, data_dir: str, layer: str, limits: lis
         as_parts = spark.read.parquet(f"{base}/pieces").select(
             "vertex_limit", "bdy_id", F.col("piece").alias("rings"), F.col("piece_no").alias("part_no"))
         index_polygons(as_parts, ["vertex_limit", "bdy_id"], stage_path=f"{base}/index")
+
+    base = stored_once(spark, b, f"subdivided-{layer}", build, ",".join(map(str, limits)))
     pieces = spark.read.parquet(f"{base}/pieces")
     index = measure_index(spark.read.parquet(f"{base}/index/cells"), ["vertex_limit", "bdy_id"], DEFAULT_SCALE)
     return pieces, index

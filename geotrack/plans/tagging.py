@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrack.operators.spatial_join import (index_polygons, polygon_parts, tag_points,
-                                             tag_points_copartitioned)
-from geotrack.plans.common import (LAYERS, address_points_xy, boundary_index, parsed_boundaries,
+from geotrack.operators.spatial_join import polygon_parts, tag_points, tag_points_copartitioned
+from geotrack.plans.common import (LAYERS, address_points_xy, boundary_index, parsed_boundaries, stored_index,
                                    write_and_read)
 from geotrack.session import new_output_path
 from geotrack.sources.jdbc import write_jdbc
@@ -41,7 +40,7 @@ def tag_points_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_points_partitioned(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
-    """The same pairs with both sides laid out on one shared hash partitioning of cells."""
+    """The same pairs with both sides laid out on shared cells, smaller where addresses are dense."""
     points = address_points_xy(read_table(spark, data_dir, "address_points"), "gid")
     index = boundary_index(spark, read_table(spark, data_dir, "boundaries"), "all-layers",
                            attrs=("bdy_name",))
@@ -109,14 +108,38 @@ def tag_points_matching_state(spark: SparkSession, data_dir: str) -> DataFrame:
     points = address_points_xy(read_table(spark, data_dir, "address_points"), "gid", "state") \
         .withColumn("point_state", F.upper(F.trim(F.col("state"))))
     keys = ["bdy_type", "bdy_id", "state_code"]
-    parts = polygon_parts(parsed_boundaries(boundaries.filter(F.col("state_code").isNotNull()))
-                          .select(*keys, "geom"))
-    index = index_polygons(parts, keys, stage_path=new_output_path(spark, "index-by-state"))
+    index = stored_index(spark, boundaries, "by-state", keys, lambda: polygon_parts(
+        parsed_boundaries(boundaries.filter(F.col("state_code").isNotNull())).select(*keys, "geom")))
     tagged = tag_points(points.filter(F.col("point_state").isNotNull()), index)
     return (tagged.filter(F.col("state_code") == F.col("point_state"))
             .select("gid", "bdy_type", "bdy_id", F.col("state_code").alias("state")))
 
 
+def audit_address_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses whose own locality, postcode or state is missing or not that of the boundaries around them.
+
+    One row per wrong attribute, with the smallest value that the boundaries offer. Every boundary row that contains the
+    address may offer one, so an address on a shared edge may carry either neighbour's value.
+    """
+    boundaries = read_table(spark, data_dir, "boundaries")
+    keys = ["bdy_type", "bdy_id", "bdy_name", "state"]
+    index = stored_index(spark, boundaries, "address-attributes", keys, lambda: polygon_parts(parsed_boundaries(
+        boundaries.filter(F.col("bdy_type").isin("locality", "postcode"))).select(*keys, "geom")))
+    points = address_points_xy(read_table(spark, data_dir, "address_points"), "gid", "locality_pid", "postcode",
+                               F.col("state").alias("own_state"))
+    held = tag_points(points, index, match="array")
+
+    def check(attribute: str, own: str, layer: str, value, same_case=lambda text: text) -> Column:
+        offered = F.array_compact(F.transform(F.filter("hits", _of_layer(layer)), lambda h: same_case(h[value])))
+        return F.struct(F.lit(attribute).alias("attribute"), F.col(own).alias("own_value"), F.array_min(offered).alias("map_value"),
+                        F.coalesce(F.array_contains(offered, same_case(F.col(own))), F.lit(False)).alias("right"))
+
+    checks = F.array(check("locality_pid", "locality_pid", "locality", "bdy_id"),
+                     check("postcode", "postcode", "postcode", "bdy_name"),
+                     check("state", "own_state", "locality", "state", F.upper))
+    return held.select("gid", F.inline(checks)).filter(F.col("map_value").isNotNull() & ~F.col("right")).drop("right")
+
+
 def tag_points_all_layers(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
                           table: str = "address_boundary_tags",
                           jdbc_options: dict[str, str] | None = None) -> DataFrame:
@@ -283,3 +306,25 @@ FROM pairs a JOIN pairs b ON a.gid = b.gid AND a.bdy_type <> b.bdy_type
 JOIN totals t ON t.bdy_type = a.bdy_type AND t.bdy_id = a.bdy_id
 GROUP BY ALL
 """
+
+AUDIT_ADDRESS_ATTRIBUTES_SQL = f"""
+WITH {BOUNDARY_EDGES_SQL},
+held AS (
+  SELECT DISTINCT t.gid, e.bdy_type, e.bdy_id, e.bdy_name, upper(e.state) AS state
+  FROM tests t JOIN (SELECT DISTINCT rid, bdy_type, bdy_id, bdy_name, state FROM edges) e ON e.rid = t.rid
+  WHERE t.on_edge OR t.crossings % 2 = 1
+),
+offers AS (
+  SELECT gid, 'locality_pid' AS attribute, bdy_id AS value FROM held WHERE bdy_type = 'locality'
+  UNION ALL SELECT gid, 'postcode', bdy_name FROM held WHERE bdy_type = 'postcode'
+  UNION ALL SELECT gid, 'state', state FROM held WHERE bdy_type = 'locality'
+),
+own AS (
+  SELECT gid, 'locality_pid' AS attribute, locality_pid AS own_value, locality_pid AS compared FROM address_points
+  UNION ALL SELECT gid, 'postcode', postcode, postcode FROM address_points
+  UNION ALL SELECT gid, 'state', state, upper(state) FROM address_points
+)
+SELECT gid, attribute, own_value, min(value) AS map_value
+FROM own JOIN offers USING (gid, attribute) WHERE value IS NOT NULL
+GROUP BY gid, attribute, own_value HAVING NOT coalesce(bool_or(value = compared), false)
+"""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from geotrack.functions.wkb import decode_wkb, encode_wkb
 from geotrack.functions.wkt import part_count, ring_count, vertex_count
 from geotrack.operators.geometry_ops import repair_parts
-from geotrack.operators.spatial_join import CellIndex, index_polygons, polygon_parts
+from geotrack.operators.spatial_join import CellIndex, polygon_parts
 from geotrack.operators.subdivide import subdivide
-from geotrack.plans.common import spread
+from geotrack.plans.common import spread, stored_index
 from geotrack.session import new_output_path
 from geotrack.sources.tables import read_table
 
@@ -37,8 +37,8 @@ def decode_time_zone_wkb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_zone_index(spark: SparkSession, zones: DataFrame) -> CellIndex:
     """Zones as a cell index keyed by (gid, tzid): candidates sort by gid first."""
-    parts = polygon_parts(decoded_zones(zones).select("gid", "tzid", "geom"))
-    return index_polygons(parts, ["gid", "tzid"], stage_path=new_output_path(spark, "index-time-zones"))
+    return stored_index(spark, zones, "time-zones", ["gid", "tzid"],
+                        lambda: polygon_parts(decoded_zones(zones).select("gid", "tzid", "geom")))
 
 
 def export_time_zones(spark: SparkSession, data_dir: str, max_vertices: int = 512) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotrack.functions.wkt import parse_wkt
-from geotrack.operators.spatial_join import (index_polygons, polygon_parts, tag_points,
+from geotrack.operators.spatial_join import (index_polygons, polygon_parts, shared_layout, tag_points,
                                              tag_points_copartitioned)
 
 # two squares sharing the edge x = 2, the left one with a hole; a concave U on the right
@@ -69,6 +69,18 @@ def test_copartitioned_join_matches(index, points):
     assert _pairs(tag_points_copartitioned(points, index, 4)) == expected_pairs()
 
 
+def test_busy_city_spreads_over_partitions(spark, index):
+    # nine of ten points lie in one grid cell, across an edge of the hole in A
+    draw = random.Random(5)
+    rows = [(k, draw.uniform(0.4, 0.49) if k % 2 else draw.uniform(0.5, 0.6), draw.uniform(0.4, 0.6)) for k in range(3600)]
+    rows += [(k, draw.uniform(-4, 14), draw.uniform(-4, 14)) for k in range(3600, 4000)]
+    city = spark.createDataFrame(rows, "gid long, x double, y double")
+    assert _pairs(tag_points_copartitioned(city, index, 8)) == _pairs(tag_points(city, index))
+    laid_out, _ = shared_layout(city, index, 8)
+    sizes = [r["count"] for r in laid_out.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2.5 * len(rows) / 8
+
+
 def test_left_join_keeps_every_point(index, points):
     out = tag_points(points, index, how="left").collect()
     assert {r.gid for r in out} == set(range(len(CASES) + 1))

@@ -55,18 +55,24 @@ def partition_pings_by_date(spark: SparkSession, data_dir: str, partitions: int
     return _pings(spark, data_dir).repartition(partitions, F.to_date(F.col("time_utc")))
 
 
+def _of_vehicles(spark: SparkSession, pings: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All pings of the vehicles in ``chosen``.
+
+    The list of vehicles is written first, so that Spark knows its size: a short one goes to every task and only pings of
+    these vehicles are ever shuffled; a long one is joined by a shuffle.
+    """
+    return pings.join(write_and_read(chosen.select(VEHICLE).distinct(), spark, "chosen-vehicles"), VEHICLE, "left_semi")
+
+
 def tracks_through_area(spark: SparkSession, data_dir: str, box=AREA_BOX) -> DataFrame:
     """Every stored ping of any vehicle with a ping strictly inside the box."""
     pings = _pings(spark, data_dir)
-    qualifying = pings.filter(strictly_inside(box)).select(VEHICLE).distinct()
-    return pings.join(qualifying, on=VEHICLE, how="left_semi")
+    return _of_vehicles(spark, pings, pings.filter(strictly_inside(box)))
 
 
 def area_track_points(spark: SparkSession, data_dir: str, box=AREA_BOX) -> DataFrame:
     """Full sequenced tracks of the vehicles that pass strictly through the box."""
-    pings = _pings(spark, data_dir)
-    qualifying = pings.filter(strictly_inside(box)).select(VEHICLE).distinct()
-    return tracks.track_points(tracks.prepared_pings(pings.join(qualifying, on=VEHICLE, how="left_semi")))
+    return tracks.track_points(tracks.prepared_pings(tracks_through_area(spark, data_dir, box)))
 
 
 def busiest_vehicle(pings: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def single_track_points(spark: SparkSession, data_dir: str, vehicle_id: str | No
     if vehicle_id is not None:
         chosen = pings.filter(F.col(VEHICLE) == vehicle_id)
     else:
-        chosen = pings.join(busiest_vehicle(pings), on=VEHICLE, how="left_semi")
+        chosen = _of_vehicles(spark, pings, busiest_vehicle(pings))
     return tracks.track_points(tracks.prepared_pings(chosen))
 
 

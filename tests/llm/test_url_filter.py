@@ -25,6 +25,15 @@ def test_held_out_accuracy(spark):
     assert sum((found.score_of(u) >= found.threshold) == a for u, a in fresh) >= 390
 
 
+def test_every_labelled_url_counts(spark):
+    """However long it is, and in the models and for the threshold alike."""
+    rng = random.Random(2)
+    rows = [(made_up_url(rng, a) + "/" + ("rose" if a else "dice") * 600, a) for a in [True, False] * 30]
+    found = train_url_filter(spark.createDataFrame(rows, "url string, accepted boolean"))
+    assert [found.accepted.totals.max(), found.rejected.totals.max()] == [sum(len(u) + 1 for u, a in set(rows) if a == b) for b in (True, False)]
+    assert all((found.score_of(u) >= found.threshold) == a for u, a in rows)
+
+
 def test_probabilities_sum_to_one():
     """Over the characters seen and 256 in all, after a known and after an unknown context."""
     model = MarkovModel({("", "a"): 3, ("", "b"): 1, ("a", "b"): 2})

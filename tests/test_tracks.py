@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from geotrack.operators import tracks
+from geotrack.operators import sequences, tracks
 from geotrack.operators.sequences import chunked, sequence
 
 T0 = dt.datetime(2024, 3, 10, 23, 50, 0, tzinfo=dt.timezone.utc)
@@ -101,3 +101,12 @@ def test_pings_are_read_and_shuffled_once(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert plan.count("Exchange ") == 1 and plan.count("FileScan") == 1
+
+
+def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
+    """With 5 rows a task, 60 pings and their track texts are dealt over 12 tasks."""
+    monkeypatch.setattr(sequences, "TASK_ROWS", 5)
+    pings = tracks.prepared_pings(pings_frame(spark, [("v", s, 30.0) for s in range(0, 1800, 30)]))
+    assert pings.rdd.getNumPartitions() == 12
+    runs = tracks.trips_and_stops(tracks.run_pieces(pings))
+    assert runs.rdd.getNumPartitions() == 12 and runs.first().point_count == 60

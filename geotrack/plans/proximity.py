@@ -26,7 +26,7 @@ def nearest_bus_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest bus stop of every address point, at any distance, and how many metres away it is."""
     x, y = project(F.col("longitude"), F.col("latitude"))
     addresses = read_table(spark, data_dir, "address_points").select("gid", x.alias("x"), y.alias("y"))
-    tree = write_and_read(cell_tree(bus_stops(spark, data_dir)), spark, "bus-stop-cells")
+    tree = write_and_read(cell_tree(bus_stops(spark, data_dir)), spark, "bus-stop-cells", partition_by=["level"])
     spots = addresses.filter("x IS NOT NULL AND y IS NOT NULL").select("x", "y").distinct()
     return addresses.join(nearest_targets(spots, tree), ["x", "y"], "left").select(
         "gid", F.col("nearest.id").alias("feature_id"), F.col("nearest.distance").alias("distance_m"))

@@ -31,3 +31,12 @@ def test_equals_full_comparison(spark):
 def test_equally_near_targets_and_none(spark):
     assert found(spark, [(7, 10.0, 0.0), (3, -10.0, 0.0), (9, 0.0, 10.0)], [(0.0, 0.0)]) == {(0.0, 0.0): (3, 10.0)}
     assert found(spark, [], [(0.0, 0.0)]) == {}
+
+
+def test_crowds_far_apart_and_positions_that_are_not_finite(spark):
+    """No point is near a target, and positions without a number neither find a target nor are one."""
+    draw = random.Random(6)
+    targets = [(i, draw.uniform(0, 2000), draw.uniform(0, 2000)) for i in range(400)]
+    points = [(draw.uniform(60000, 62000), draw.uniform(0, 2000)) for _ in range(400)] + [(math.nan, 0.0), (math.inf, 0.0)]
+    wanted = {p: min((round(math.hypot(a - p[0], b - p[1]), 6), i) for i, a, b in targets)[::-1] for p in points[:-2]}
+    assert found(spark, targets + [(-1, math.nan, 5.0)], points) == wanted

@@ -112,3 +112,15 @@ def test_area_with_hole(spark):
     df = spark.createDataFrame([("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 1 3, 3 3, 3 1, 1 1))",)], "t string")
     area = wkt.parse_wkt(df, "t", "g").select(parts_area(F.col("g.parts")).alias("a")).first().a
     assert area == 12.0
+
+
+def test_long_geometries_are_converted_in_small_batches():
+    """Rows and their order stay; a batch of 64 lines of 2,000 vertices is never turned into objects at once."""
+    import pyarrow as pa
+
+    from geotrack.functions.wkb import SLICE_BYTES, small_batches
+
+    batch = pa.RecordBatch.from_pydict({"id": range(64), "line": [[float(i)] * 4000 for i in range(64)]})
+    found = list(small_batches(iter([batch, batch.slice(0, 0)])))
+    assert len(found) > 1 and all(b.nbytes <= 1.1 * SLICE_BYTES for b in found)
+    assert pa.Table.from_batches(found).equals(pa.Table.from_batches([batch]))

@@ -143,7 +143,8 @@ def mixed_blocks(docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str =
         F.collect_list(F.struct("block", "first_word", "n_words")).alias("pieces"))
     pieces = pieces.groupBy("_same").agg(F.sort_array(F.collect_list(F.struct("start", "source_rank", "pieces"))).alias("_copies"))
     same = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(source).alias("source"))
-    rows = docs.select(F.struct("*").alias("_doc"), same.alias("_same"))
+    # of the very type of the pieces' key, nullable fields included: the join then finds the texts where the numbering put them
+    rows = docs.select(F.struct("*").alias("_doc"), same.cast(pieces.schema["_same"].dataType).alias("_same"))
     copy = F.row_number().over(W.partitionBy("_same").orderBy(F.lit(0)))
     at = F.get("_copies", F.col("_copy") - 1)
     joined = rows.withColumn("_copy", copy).join(pieces, "_same").select(
@@ -159,6 +160,7 @@ def mixed_blocks(docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str =
     blocks = parts.groupBy("source_rank", "block").agg(F.array_join(texts, "\n").alias("_text"), *shared)
     order = W.partitionBy("shard").orderBy(F.xxhash64("source_rank", "slot"), "source_rank", "slot")
     number = F.shiftleft(F.col("shard").cast("long"), PLACE_BITS) + F.row_number().over(order) - 1
-    filled = blocks.join(mix.slots.withColumn("_number", number), ["source_rank", "block"])
+    # slots grow with the words, which Spark cannot foresee: they go to the blocks by a shuffle, never whole to every task
+    filled = blocks.join(mix.slots.withColumn("_number", number).hint("shuffle_hash"), ["source_rank", "block"])
     names = {doc_id: "_number", text: "_text"} | {c: f"_{i}" for i, c in enumerate(others)}
     return filled.select(*[F.col(names[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])

@@ -88,6 +88,33 @@ def test_blocks_keep_white_space_and_order(spark):
     assert row.text in ("  a b\n\n c \nd\te", "d\te\n  a b\n\n c ") and (row.slot, row._doc) == (None, 1)
 
 
+def shuffled_columns(node):
+    """Columns that each exchange of a physical plan moves."""
+    below = node.children()
+    found = [x for i in range(below.size()) for x in shuffled_columns(below.apply(i))]
+    return found + [node.output().mkString(" ")] * (node.nodeName() == "Exchange")
+
+
+def test_texts_are_shuffled_once_before_they_are_cut(documents, spark):
+    mix = plan_mix(documents, block_words=16)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = mixed_blocks(documents, mix)._jdf.queryExecution().executedPlan()
+        assert sum("_extract_text#" in x for x in shuffled_columns(plan)) == 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_slots_are_not_broadcast(documents):
+    """They grow with the words of the mix, though Spark takes them for a small table."""
+    plan = mixed_blocks(documents, plan_mix(documents, block_words=16))._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin [source_rank" in plan
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     mix = plan_mix(docs)
